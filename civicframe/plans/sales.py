@@ -248,3 +248,15 @@ def refresh_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     merged = ws.materialize(merged, "sales_merged")
     return clean_sales(merged, ws).cleaned
+
+
+def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table kept current by streaming the change feed into a log."""
+    from civicframe.sources.tables import table_path
+    from civicframe.streaming import sales as ss
+    from civicframe.streaming.panels import StreamRun
+
+    ws = Workspace(spark)
+    run = StreamRun(checkpoint=ws.path("stream_upsert_sales-checkpoint"), output=ws.path("stream_upsert_sales-log"))
+    ss.run_sale_feed(ss.read_feed_stream(spark, table_path(data_dir, "sale_updates")), run)
+    return ss.current_sales(spark, _sales(spark, data_dir), run)
