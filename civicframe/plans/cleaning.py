@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from civicframe.operators import cleaning as cl
 from civicframe.operators.outliers import collect_quartiles, iqr_outliers, tile_quartiles
 from civicframe.session import Workspace
+from civicframe.sinks.tables import overlaps
 
 DEDUP_KEYS = ["ParcelID", "PropertyAddress", "SalePrice", "SaleDate", "LegalReference"]
 DROPPED = ["OwnerAddress", "TaxDistrict", "PropertyAddress", "SaleDate"]
@@ -91,11 +92,10 @@ def clean_sales(sales: DataFrame, ws: Workspace, output_path: str | None = None,
     and the outlier report (replacing earlier output at those paths) and
     return both as read back."""
     spark = sales.sparkSession
-    input_files = set(sales.inputFiles())
     output_path = output_path or ws.path("clean_sales")
     outliers_path = outliers_path or ws.path("price_outliers")
     for p in (output_path, outliers_path):
-        if any(f.startswith(p.rstrip("/") + "/") or f == p for f in input_files):
+        if overlaps(sales, p):
             raise ValueError(f"output {p} overlaps the input")
 
     prepared = ws.materialize(prepare(sales), "clean_prepared")

@@ -8,6 +8,8 @@ Rebuilding drops the old contents (overwrite), so a rerun never appends twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,16 @@ def insert_into(df: DataFrame, path: str, schema: T.StructType, converters: dict
     df.select(*cols).write.mode("append").parquet(path)
 
 
+def _bare(path: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", path).strip("/")
+
+
+def overlaps(df: DataFrame, path: str) -> bool:
+    """Whether ``path`` is, or contains, one of the files ``df`` reads."""
+    target = _bare(path)
+    return any(_bare(f) == target or _bare(f).startswith(target + "/") for f in df.inputFiles())
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a snapshot table with its declared schema."""
     return spark.read.schema(schema).parquet(path)
@@ -43,10 +55,8 @@ def replace_table(df: DataFrame, path: str, *, partition_by: list[str] | None =
 
     Refuses a path that ``df`` itself reads, since overwriting it would delete
     the input before it is read."""
-    target = path.rstrip("/")
-    for f in df.inputFiles():
-        if f.rstrip("/") == target or f.startswith(target + "/") or f.startswith("file:" + target + "/"):
-            raise ValueError(f"{path} is also an input of the DataFrame being written")
+    if overlaps(df, path):
+        raise ValueError(f"{path} is also an input of the DataFrame being written")
     writer = df.write.mode("overwrite")
     if partition_by:
         df = df.repartition(*partition_by)
