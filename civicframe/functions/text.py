@@ -32,9 +32,17 @@ def split_from_right(text: Column | str, part: int, separators: str = ",.", max_
     NULL when there are more than ``max_parts`` pieces, when the piece does not
     exist, or when it is empty.  With the default separators a period inside a
     street name ('ST. JAMES') cuts too, so dotted names shift the pieces."""
-    t = _col(text)
-    unified = F.translate(t, separators, separators[0] * len(separators))
-    pieces = F.split(unified, _regex_quote(separators[0]), -1)
+    return piece_from_right(split_pieces(text, separators), part, max_parts)
+
+
+def split_pieces(text: Column | str, separators: str = ",.") -> Column:
+    """The pieces of ``text`` cut at every character of ``separators``."""
+    unified = F.translate(_col(text), separators, separators[0] * len(separators))
+    return F.split(unified, _regex_quote(separators[0]), -1)
+
+
+def piece_from_right(pieces: Column, part: int, max_parts: int = 4) -> Column:
+    """Piece ``part`` from the right of an array made by ``split_pieces``."""
     n = F.size(pieces)
     piece = F.try_element_at(pieces, F.lit(-part))
     return F.when((n <= max_parts) & (n >= part), F.nullif(piece, F.lit("")))
@@ -109,23 +117,16 @@ def format_digit_mask(
     """
     original = _col(text)
     s = F.regexp_replace(original, "[ -]", "")
-    numeric = s.rlike(_PLAIN_DECIMAL)
-    int_part = F.coalesce(F.nullif(F.substring_index(s, ".", 1), F.lit("")), F.lit("0"))
-    frac_part = F.when(F.instr(s, ".") > 0, F.substring_index(s, ".", -1)).otherwise(F.lit(""))
     # Half-up rounding to `decimals` places depends only on the next digit, so
-    # keep decimals + 1 fraction digits before the exact decimal cast.
-    frac_kept = F.rpad(frac_part.substr(F.lit(1), F.lit(decimals + 1)), decimals + 1, "0")
-    exact = F.concat(int_part, F.lit("."), frac_kept).try_cast(f"decimal(38,{decimals + 1})")
+    # the fraction is cut to decimals + 1 digits before the exact decimal cast.
+    kept = F.regexp_replace(s, rf"^([0-9]*\.?[0-9]{{0,{decimals + 1}}})[0-9]*$", "$1")
+    exact = kept.try_cast(f"decimal(38,{decimals + 1})")
     rounded = F.round(exact, decimals).cast(f"decimal(38,{decimals})").cast("string")
-    digits = F.substring_index(rounded, ".", 1)
-    fraction = F.substring_index(rounded, ".", -1)
-    tail = sum(groups)
-    padded = F.lpad(digits, F.greatest(F.lit(min_digits), F.length(digits)), "0")
-    length = F.length(padded)
-    pieces = [padded.substr(F.lit(1), length - F.lit(tail))]
-    start = length - F.lit(tail) + F.lit(1)
-    for g in groups:
-        pieces.append(padded.substr(start, F.lit(g)))
-        start = start + F.lit(g)
-    formatted = F.concat(F.concat_ws("-", *pieces), F.lit("."), fraction)
-    return F.when(numeric & exact.isNotNull(), formatted).otherwise(original)
+    width = min_digits + 1 + decimals
+    padded = F.lpad(rounded, F.greatest(F.lit(width), F.length(rounded)), "0")
+    group_pattern = "".join(f"([0-9]{{{g}}})" for g in groups)
+    pattern = rf"^([0-9]*){group_pattern}\.([0-9]{{{decimals}}})$"
+    n = len(groups)
+    replacement = "$1-" + "-".join(f"${i + 2}" for i in range(n)) + f".${n + 2}"
+    formatted = F.regexp_replace(padded, pattern, replacement)
+    return F.when(s.rlike(_PLAIN_DECIMAL) & exact.isNotNull(), formatted).otherwise(original)

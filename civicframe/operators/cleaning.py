@@ -70,7 +70,10 @@ def split_right(df: DataFrame, column: str, into: tuple[str, ...], separators: s
     """Split ``column`` into ``into`` counting pieces from the right: the last
     name gets the last piece, the one before it the second-to-last, and so on."""
     n = len(into)
-    return df.withColumns({name: tx.split_from_right(column, n - i, separators) for i, name in enumerate(into)})
+    cut = df.withColumn("_pieces", tx.split_pieces(column, separators))
+    return cut.withColumns({name: tx.piece_from_right(F.col("_pieces"), n - i) for i, name in enumerate(into)}).drop(
+        "_pieces"
+    )
 
 
 def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str] = YES_NO_CODES, out: str | None = None) -> DataFrame:
