@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 DELETE = "delete"
 
 
-def latest_versions(feed: DataFrame, columns: list[str], key: str, time: str, kind: str) -> DataFrame:
-    """One row per key: the version with the latest ``time`` (ties are exact
-    repeats).  Found by partial aggregation, so a key repeated on a large
-    share of the feed is reduced inside each map task."""
+def latest_versions(
+    feed: DataFrame, columns: list[str], key: str, time: str, kind: str, delivery: str | None = "batch_id"
+) -> DataFrame:
+    """One row per key: the version with the latest ``time``; between versions
+    with the same time the later ``delivery`` (batch) wins, so the choice never
+    depends on file order.  Found by partial aggregation, so a key repeated on
+    a large share of the feed is reduced inside each map task."""
     others = [c for c in columns if c != key]
-    latest = feed.groupBy(key).agg(F.max(F.struct(time, kind, *others)).alias("_v"))
-    return latest.select(key, "_v.*")
+    order = [time] + ([delivery] if delivery and delivery in feed.columns else [])
+    latest = feed.groupBy(key).agg(F.max(F.struct(*order, kind, *others)).alias("_v"))
+    return latest.select(key, F.col(f"_v.{kind}").alias(kind), *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
 def apply_changes(
