@@ -42,9 +42,14 @@ def _stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([Workspace(spark).root, *parts])
 
 
+# The registered jobs below write each run to a fresh folder, so a DataFrame
+# returned by an earlier run stays readable; the library functions they call
+# replace whatever is at the path they are given.
+
+
 def ingest_case_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case panel as a typed, deduplicated table partitioned by date."""
-    return ingest.ingest_case_panel(spark, data_dir, _stable_path(spark, "ingest", "covid_deaths"))
+    return ingest.ingest_case_panel(spark, data_dir, Workspace(spark).path("ingest-covid_deaths"))
 
 
 def ingest_vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +57,8 @@ def ingest_vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ingest.ingest_vaccination_panel(
         spark,
         data_dir,
-        _stable_path(spark, "ingest", "covid_vaccinations"),
-        _stable_path(spark, "ingest", "covid_vaccinations_quarantine"),
+        Workspace(spark).path("ingest-covid_vaccinations"),
+        Workspace(spark).path("ingest-covid_vaccinations_quarantine"),
     )
     return out.typed
 
@@ -85,7 +90,7 @@ def build_coverage_snapshot(coverage: DataFrame, path: str) -> DataFrame:
 
 def vaccination_coverage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaccination coverage persisted as a typed snapshot and read back."""
-    path = _stable_path(spark, "snapshots", "vaccination_coverage")
+    path = Workspace(spark).path("snapshot-vaccination_coverage")
     return build_coverage_snapshot(panels.vaccination_coverage(spark, data_dir), path)
 
 
