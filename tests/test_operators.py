@@ -185,3 +185,15 @@ def test_approx_quartiles_within_rank_error(spark, ws):
     for q, p in ((q1, n // 4 + min(1, n % 4)), (q3, 3 * (n // 4) + min(3, n % 4))):
         window = ordered[max(0, p - 1 - err) : min(n, p + err)]
         assert q in window
+
+
+def test_apply_changes_same_time_later_delivery_wins(spark):
+    base = spark.createDataFrame([(1, "a")], "id long, v string")
+    feed = spark.createDataFrame(
+        [
+            (1, "late", "update", "2020-01-02 00:00:00", 9),
+            (1, "early", "update", "2020-01-02 00:00:00", 3),
+        ],
+        "id long, v string, change_kind string, received_at string, batch_id long",
+    ).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    assert dict(merge.apply_changes(base, feed, key="id").collect()) == {1: "late"}
