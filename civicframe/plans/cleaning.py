@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.operators import cleaning as cl
+from civicframe.operators.table_changes import drop_columns
 from civicframe.operators.outliers import collect_quartiles, iqr_outliers, tile_quartiles
 from civicframe.session import Workspace
 from civicframe.sinks.tables import overlaps
@@ -67,7 +68,7 @@ def prepare(sales: DataFrame) -> DataFrame:
     df = cl.split_right(df, "OwnerAddress", OWNER_PARTS)
     df = cl.recode_values(df, "SoldAsVacant")
     df = cl.deduplicate(df, DEDUP_KEYS, "UniqueID")
-    df = df.drop(*DROPPED)
+    df = drop_columns(df, *DROPPED)
     df = cl.squeeze_spaces(df, ["Address"])
     return cl.title_case(df, ["OwnerName", "LandUse"])
 

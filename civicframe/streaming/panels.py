@@ -139,16 +139,36 @@ def _type_of(name: str):
     raise KeyError(name)
 
 
+LANDING_BUCKETS = 64
+_BUCKET = "bucket"
+
+
+def _bucket_of(location) -> "F.Column":
+    return F.pmod(F.xxhash64(location), F.lit(LANDING_BUCKETS)).cast("int")
+
+
 def run_vaccination_coverage(deaths: DataFrame, vaccinations: DataFrame, run: StreamRun, landed: str) -> None:
     """Land both panels' rows and, per batch, recompute coverage for the
-    locations the batch touched from everything landed so far."""
+    locations the batch touched from everything landed so far.
+
+    Landed rows are filed by a hash bucket of their location, so a batch reads
+    back only the buckets it touched (partition pruning), not the whole
+    history; the touched-bucket list is bounded by the bucket count."""
     spark = deaths.sparkSession
     both = _tagged(deaths, "d").unionByName(_tagged(vaccinations, "v"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, landed, batch_id)
+        batch.withColumn(_BUCKET, _bucket_of(F.col("location"))).write.mode("overwrite").partitionBy(_BUCKET).parquet(
+            f"{landed}/batch={batch_id}"
+        )
         touched = batch.select("location").distinct()
-        rows = read_log(spark, landed).join(touched, "location", "left_semi")
+        buckets = [r[0] for r in touched.select(_bucket_of(F.col("location"))).distinct().collect()]
+        rows = (
+            spark.read.option("basePath", landed)
+            .parquet(landed)
+            .where(F.col(_BUCKET).isin(buckets))
+            .join(touched, "location", "left_semi")
+        )
         d = rows.where(F.col(_SIDE) == "d").select(*COVID_DEATHS_SCHEMA.fieldNames())
         v = rows.where(F.col(_SIDE) == "v").select(*COVID_VACCINATIONS_SCHEMA.fieldNames())
         write_batch(panel.coverage(panel.running_vaccinations(d, v)), run.output, batch_id)
