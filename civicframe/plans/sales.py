@@ -258,5 +258,8 @@ def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ws = Workspace(spark)
     run = StreamRun(checkpoint=ws.path("stream_upsert_sales-checkpoint"), output=ws.path("stream_upsert_sales-log"))
+    versions = ws.path("stream_upsert_sales-state")
+    base = _sales(spark, data_dir)
     ss.run_sale_feed(ss.read_feed_stream(spark, table_path(data_dir, "sale_updates")), run)
-    return ss.current_sales(spark, _sales(spark, data_dir), run)
+    ss.compact(spark, base, run, versions)
+    return ss.current_sales(spark, base, run, versions)

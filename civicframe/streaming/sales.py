@@ -1,20 +1,27 @@
 """The sales change feed applied as it arrives.
 
 Each micro-batch of feed rows is appended to a change log (one folder per
-batch, replaced on replay).  The current sales table is the base table with
-the whole log applied by ``operators.merge.apply_changes``: the latest
-``received_at`` wins per sale whatever order batches arrive in, so a late,
-older change never overrides a newer one and re-deliveries change nothing."""
+batch, replaced on replay).  ``compact`` periodically folds the log into a
+new version of the merge state (the sales rows plus, per sale, the winning
+change time, kind and delivery; deleted sales stay as markers).  The current
+table is the newest state with the batches after it folded in, so a read
+only re-decides the sales those batches touched.  The latest ``received_at``
+wins per sale whatever order batches arrive in: a late, older change never
+overrides a newer one, and re-deliveries change nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicframe.operators.merge import apply_changes
+from civicframe.operators.merge import as_state, current_rows, merge_state
+from civicframe.session import path_exists
 from civicframe.sources.tables import SALE_UPDATES_SCHEMA
 from civicframe.streaming.log import BATCH, read_log, write_batch
 from civicframe.streaming.panels import StreamRun, _run, read_parquet_stream
 
+THROUGH = "through"
+
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_parquet_stream(spark, source, SALE_UPDATES_SCHEMA, max_files_per_trigger)
@@ -29,7 +36,41 @@ def run_sale_feed(feed: DataFrame, run: StreamRun) -> None:
     _run(feed, run, handle, "append")
 
 
-def current_sales(spark: SparkSession, base: DataFrame, run: StreamRun) -> DataFrame:
+def _newest_state(spark: SparkSession, base: DataFrame, versions: str | None) -> tuple[DataFrame, int]:
+    if versions and path_exists(spark, versions):
+        through = spark.read.parquet(versions).agg(F.max(THROUGH)).first()[0]
+        if through is not None:
+            state = spark.read.parquet(f"{versions}/{THROUGH}={through}")
+            return state, int(through)
+    return as_state(base), -1
+
+
+def _log_after(spark: SparkSession, run: StreamRun, through: int) -> DataFrame | None:
+    if not path_exists(spark, run.output):
+        return None
+    return read_log(spark, run.output).where(F.col(BATCH) > F.lit(through)).drop(BATCH)
+
+
+def compact(spark: SparkSession, base: DataFrame, run: StreamRun, versions: str) -> int | None:
+    """Fold the batches logged since the newest state version into a new
+    version ``versions/through=<last batch>``; returns that batch id (None
+    when there was nothing new).  A compaction that dies half way leaves no
+    committed version, and the next one redoes it."""
+    state, through = _newest_state(spark, base, versions)
+    changes = _log_after(spark, run, through)
+    if changes is None:
+        return None
+    last = read_log(spark, run.output).agg(F.max(BATCH)).first()[0]
+    if last is None or int(last) <= through:
+        return None
+    merge_state(state, changes).write.mode("overwrite").parquet(f"{versions}/{THROUGH}={int(last)}")
+    return int(last)
+
+
+def current_sales(spark: SparkSession, base: DataFrame, run: StreamRun, versions: str | None = None) -> DataFrame:
     """The sales table as of the last completed batch."""
-    changes = read_log(spark, run.output).drop(BATCH)
-    return apply_changes(base, changes)
+    state, through = _newest_state(spark, base, versions)
+    changes = _log_after(spark, run, through)
+    if changes is not None:
+        state = merge_state(state, changes)
+    return current_rows(state, base.columns)

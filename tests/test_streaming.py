@@ -82,7 +82,10 @@ def test_stream_upsert_applies_each_change_once(spark, scratch):
     feed_file = f"{D}/sale_updates.parquet"
     _split(feed_file, src, 5, 0, 2)
     run = StreamRun(f"{scratch}/ck", f"{scratch}/log")
+    versions = f"{scratch}/state"
+    base = read_table(spark, D, "property_sales")
     ss.run_sale_feed(ss.read_feed_stream(spark, src, 1), run)
+    assert ss.compact(spark, base, run, versions) is not None
     # The rest arrives later, newest files first: delivery order must not matter.
     table = pq.read_table(feed_file)
     size = -(-table.num_rows // 5)
@@ -90,8 +93,11 @@ def test_stream_upsert_applies_each_change_once(spark, scratch):
         pq.write_table(table.slice(i * size, size), f"{src}/part-late-{4 - i}.parquet")
     ss.run_sale_feed(ss.read_feed_stream(spark, src, 1), run)
     ss.run_sale_feed(ss.read_feed_stream(spark, src, 1), run)
-    base = read_table(spark, D, "property_sales")
     expected = merge.apply_changes(base, read_table(spark, D, "sale_updates"))
-    got = ss.current_sales(spark, base, run)
+    got = ss.current_sales(spark, base, run, versions)
     _same(got, expected)
+    _same(ss.current_sales(spark, base, run), expected)
+    ss.compact(spark, base, run, versions)
+    assert ss.compact(spark, base, run, versions) is None
+    _same(ss.current_sales(spark, base, run, versions), expected)
     assert got.groupBy("UniqueID").count().where(F.col("count") > 1).count() == 0
