@@ -194,3 +194,33 @@ def one_sided_keys(
         *keys,
         F.coalesce(F.col("_l"), F.col("_r")).alias("row_count"),
     )
+
+
+def latest_per_entity(df: DataFrame, entity: str, time: str, values: dict[str, Column]) -> DataFrame:
+    """Per entity, ``values`` aggregated over the rows of its latest ``time``.
+
+    Two partial aggregations (per entity and time, then per entity with the
+    maximum of a struct led by time), so no entity's rows meet in one task and
+    no join is needed."""
+    per_time = df.groupBy(entity, time).agg(*[expr.alias(name) for name, expr in values.items()])
+    latest = per_time.groupBy(entity).agg(F.max(F.struct(time, *values)).alias("_latest"))
+    return latest.select(entity, *[F.col(f"_latest.{c}").alias(c) for c in [time, *values]])
+
+
+def trailing_average(
+    df: DataFrame, entity: str, time: str, measures: dict[str, str], days: int = 7
+) -> DataFrame:
+    """Per entity and day: each measure summed over the day's rows and its
+    trailing ``days``-day average (sum over the days from ``time - days + 1``
+    to ``time``, divided by ``days``; NULL when the window holds no value).
+
+    Exact repeated rows are removed first.  The window runs over one row per
+    entity and day, so its size is bounded by the calendar, not by repeats."""
+    daily = df.distinct().groupBy(entity, time).agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
+    w = Window.partitionBy(entity).orderBy(F.unix_date(F.col(time))).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        entity,
+        time,
+        *[F.col(c) for c in measures],
+        *[(F.sum(c).over(w) / F.lit(float(days))).alias(out) for c, out in measures.items()],
+    )

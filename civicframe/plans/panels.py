@@ -352,3 +352,58 @@ def parsed_vaccinations(df: DataFrame) -> DataFrame:
         F.col("new_vaccinations").alias("new_vaccinations_text"),
         parse_integer_text("new_vaccinations").alias("new_vaccinations"),
     )
+
+
+# --- added summaries ----------------------------------------------------------
+
+LATEST_VACCINATION_COVERAGE_SQL = f"""
+WITH cov AS ({VACCINATION_COVERAGE_SQL}),
+per_day AS (
+  SELECT Location, Date, min(Continent) AS Continent, max(Population) AS Population,
+         max(RollingPeopleVaccinated) AS RollingPeopleVaccinated, max(Rolling_pct_Vaccinated) AS Rolling_pct_Vaccinated
+  FROM cov GROUP BY Location, Date)
+SELECT p.Location, p.Date, p.Continent, p.Population, p.RollingPeopleVaccinated, p.Rolling_pct_Vaccinated
+FROM per_day p JOIN (SELECT Location, max(Date) AS Date FROM per_day GROUP BY Location) m
+  ON p.Location = m.Location AND p.Date = m.Date
+"""
+
+
+def latest_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, its coverage on the latest day both panels report: the
+    running total and its share of population (a last-known-value table for
+    dashboards)."""
+    cov = panel.coverage(_running(spark, data_dir))
+    return panel.latest_per_entity(
+        cov,
+        "Location",
+        "Date",
+        {
+            "Continent": F.min("Continent"),
+            "Population": F.max("Population"),
+            "RollingPeopleVaccinated": F.max("RollingPeopleVaccinated"),
+            "Rolling_pct_Vaccinated": F.max("Rolling_pct_Vaccinated"),
+        },
+    )
+
+
+WEEKLY_AVERAGE_CASES_DEATHS_SQL = """
+WITH daily AS (
+  SELECT location, date, CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths
+  FROM (SELECT DISTINCT * FROM covid_deaths WHERE continent IS NOT NULL) GROUP BY location, date)
+SELECT location, date, new_cases, new_deaths,
+  sum(new_cases) OVER w / 7.0 AS new_cases_7day_avg,
+  sum(new_deaths) OVER w / 7.0 AS new_deaths_7day_avg
+FROM daily
+WINDOW w AS (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+ORDER BY location, date
+"""
+
+
+def weekly_average_cases_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: new cases and deaths and their trailing 7-day
+    averages (exact repeated rows counted once), in location and date order."""
+    df = panel.detail_rows(_deaths(spark, data_dir))
+    avg = panel.trailing_average(
+        df, "location", "date", {"new_cases": "new_cases_7day_avg", "new_deaths": "new_deaths_7day_avg"}
+    )
+    return panel.in_order(avg, *KEYS)

@@ -12,7 +12,7 @@ def _keys(df, cols):
 
 
 def test_series_in_location_date_order(spark):
-    for fn in (panels.detail_rows, panels.vaccination_series, panels.case_death_series, panels.fatality_rate, panels.running_vaccinations):
+    for fn in (panels.detail_rows, panels.vaccination_series, panels.case_death_series, panels.fatality_rate, panels.running_vaccinations, panels.weekly_average_cases_deaths):
         keys = _keys(fn(spark, D), ["location", "date"])
         assert keys == sorted(keys)
 
