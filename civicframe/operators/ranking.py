@@ -24,8 +24,28 @@ _PART = "_part"
 _LOCAL = "_local"
 
 
+# Target size of one range partition of the numbered table.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (file sizes through projections),
+    the figure ``explain("cost")`` prints; None when it is unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def _num_partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Enough range partitions that each holds about TARGET_PARTITION_BYTES,
+    and never fewer than the session's shuffle partitions."""
+    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = _estimated_bytes(df)
+    if size is None:
+        return base
+    return int(min(MAX_PARTITIONS, max(base, -(-size // TARGET_PARTITION_BYTES))))
 
 
 def with_positions(
