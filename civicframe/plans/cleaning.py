@@ -120,3 +120,37 @@ def outlier_columns() -> list[str]:
 
 
 __all__ = ["CLEAN_COLUMNS", "CleanResult", "clean_sales", "impute", "outlier_columns", "prepare", "F"]
+
+
+def change_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """How much each cleaning rule changed: one row per measure with its count.
+
+    Raw and cleaned rows are matched on UniqueID (unique on both sides, so the
+    join cannot skew) and every measure is one conditional count in a single
+    aggregation."""
+    r = raw.alias("r")
+    c = cleaned.alias("c")
+    joined = r.join(c, F.col("r.UniqueID") == F.col("c.UniqueID"), "left")
+    kept = F.col("c.UniqueID").isNotNull()
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1))
+
+    measures = {
+        "rows_in": F.count(F.lit(1)),
+        "rows_out": count_if(kept),
+        "duplicates_removed": count_if(~kept),
+        "addresses_filled": count_if(kept & F.col("r.PropertyAddress").isNull() & F.col("c.City").isNotNull()),
+        "sale_dates_with_time_dropped": count_if(kept & (F.col("r.SaleDate") != F.col("r.SaleDate").cast("date").cast("timestamp_ntz"))),
+        "sold_as_vacant_recoded": count_if(kept & ~F.col("r.SoldAsVacant").eqNullSafe(F.col("c.SoldAsVacant"))),
+        "acreage_imputed": count_if(kept & F.col("r.Acreage").isNull() & F.col("c.Acreage").isNotNull()),
+        "bedrooms_imputed": count_if(kept & F.col("r.Bedrooms").isNull() & F.col("c.Bedrooms").isNotNull()),
+        "full_baths_imputed": count_if(kept & F.col("r.FullBath").isNull() & F.col("c.FullBath").isNotNull()),
+        "half_baths_imputed": count_if(kept & F.col("r.HalfBath").isNull() & F.col("c.HalfBath").isNotNull()),
+        "owner_names_rewritten": count_if(kept & ~F.col("r.OwnerName").eqNullSafe(F.col("c.OwnerName"))),
+        "land_uses_rewritten": count_if(kept & ~F.col("r.LandUse").eqNullSafe(F.col("c.LandUse"))),
+        "parcel_ids_reformatted": count_if(kept & ~F.col("r.ParcelID").eqNullSafe(F.col("c.ParcelID"))),
+    }
+    wide = joined.agg(*[e.cast("bigint").alias(n) for n, e in measures.items()])
+    stack = ", ".join(f"'{n}', `{n}`" for n in measures)
+    return wide.selectExpr(f"stack({len(measures)}, {stack}) AS (measure, row_count)")

@@ -18,7 +18,7 @@ from civicframe.operators.outliers import (
 )
 from civicframe.operators.ranking import ntile
 from civicframe.operators.skew import attach_by_key
-from civicframe.plans.cleaning import DEDUP_KEYS, OWNER_PARTS, ROOMS, clean_sales
+from civicframe.plans.cleaning import DEDUP_KEYS, OWNER_PARTS, ROOMS, change_summary, clean_sales
 from civicframe.session import Workspace
 from civicframe.sources import read_table
 
@@ -232,6 +232,15 @@ def price_outliers_after_cleaning(spark: SparkSession, data_dir: str) -> DataFra
     return clean_sales(_sales(spark, data_dir), Workspace(spark)).outliers
 
 
+def cleaning_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaning rule, how many sales it changed (rows in and out,
+    duplicates removed, addresses filled, values imputed, codes and IDs
+    rewritten), from the raw table and the cleaning job's output."""
+    raw = _sales(spark, data_dir)
+    cleaned = clean_sales(raw, Workspace(spark)).cleaned
+    return change_summary(raw, cleaned)
+
+
 def upsert_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table with the change feed merged in (latest version wins),
     written as a new version and returned as read back."""
