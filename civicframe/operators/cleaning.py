@@ -101,7 +101,17 @@ def find_duplicates(df: DataFrame, keys: list[str], order_by: str, ws: Workspace
     their group by ascending ``order_by`` (2, 3, ...).  Positions come from an
     exact distributed ranking, not from a window over each group."""
     narrow = df.select(*keys, order_by)
-    ranked = rank_within_groups(narrow, keys, [F.col(order_by).asc()], ws, out=out)
+    # Only groups with more than one row can hold duplicates; rank just those.
+    repeated = (
+        narrow.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
+        .where(F.col(ROWS_COLUMN) > 1)
+        .withColumn("_repeated", F.lit(True))
+    )
+    candidates = (
+        attach_by_key(narrow, repeated, keys, null_safe=True).where(F.col("_repeated").isNotNull()).drop("_repeated")
+    )
+    ranked = rank_within_groups(candidates, keys, [F.col(order_by).asc()], ws, out=out)
     drops = ranked.where(F.col(out) > 1).select(order_by, out)
     return df.join(drops, order_by).select(*df.columns, out)
 

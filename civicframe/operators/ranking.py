@@ -30,10 +30,16 @@ MAX_PARTITIONS = 200_000
 
 
 def _estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (file sizes through projections),
-    the figure ``explain("cost")`` prints; None when it is unavailable."""
+    """An upper estimate of the bytes ``df`` carries: Catalyst's size estimate
+    (the figure ``explain("cost")`` prints), capped by the total size of the
+    relations it reads, since without cost-based statistics a join is
+    estimated as the product of its inputs.  None when unavailable."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        plan = df._jdf.queryExecution().optimizedPlan()
+        total = int(str(plan.stats().sizeInBytes()))
+        leaves = plan.collectLeaves()
+        read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+        return min(total, read)
     except Exception:
         return None
 
