@@ -7,7 +7,8 @@ Order matters: each step sees the previous step's table.
  3. split the property address into street and city
  4. split the owner address into street, city and state (from the right)
  5. recode single-letter sold-as-vacant codes
- 6. remove business duplicates (keys use the filled address and plain date)
+ 6. remove business duplicates (keys use the filled address and plain date;
+    steps 3-5 are applied after this one, which gives the same rows)
  7. drop the raw address columns, the tax district and the datetime
  8. squeeze spaces in the street address
  9. title-case owner name and land use
@@ -61,13 +62,18 @@ CLEAN_COLUMNS = [
 
 
 def prepare(sales: DataFrame) -> DataFrame:
-    """Steps 1-9: row-level rules, the address fill and deduplication."""
+    """Steps 1-9: row-level rules, the address fill and deduplication.
+
+    The splits and the recode (steps 3-5) read only columns of the row they
+    rewrite and never touch the deduplication key, so applying them after
+    step 6 gives the same table; it runs them after the shuffle, in parallel
+    and on the surviving rows only."""
     df = cl.standardize_date(sales, "SaleDate", "SaleDateConverted", truncate_source=True)
     df = cl.fill_from_peers(df, "ParcelID", "PropertyAddress")
+    df = cl.deduplicate(df, DEDUP_KEYS, "UniqueID")
     df = cl.split_first(df, "PropertyAddress", ("Address", "City"))
     df = cl.split_right(df, "OwnerAddress", OWNER_PARTS)
     df = cl.recode_values(df, "SoldAsVacant")
-    df = cl.deduplicate(df, DEDUP_KEYS, "UniqueID")
     df = drop_columns(df, *DROPPED)
     df = cl.squeeze_spaces(df, ["Address"])
     return cl.title_case(df, ["OwnerName", "LandUse"])
