@@ -105,14 +105,18 @@ def clean_sales(sales: DataFrame, ws: Workspace, output_path: str | None = None,
         if overlaps(sales, p):
             raise ValueError(f"output {p} overlaps the input")
 
-    prepared = ws.materialize(prepare(sales), "clean_prepared")
-    imputed = ws.materialize(impute(prepared, ws).select(*CLEAN_COLUMNS), "clean_imputed")
+    # Intermediate tables live in their own workspace and are deleted once
+    # both outputs are committed.
+    scratch = Workspace(spark, ws.root)
+    prepared = scratch.materialize(prepare(sales), "clean_prepared")
+    imputed = scratch.materialize(impute(prepared, scratch).select(*CLEAN_COLUMNS), "clean_imputed")
 
-    q1, q3 = collect_quartiles(tile_quartiles(imputed, "SalePrice", "UniqueID", ws))
+    q1, q3 = collect_quartiles(tile_quartiles(imputed, "SalePrice", "UniqueID", scratch))
     iqr_outliers(imputed, "SalePrice", q1, q3).write.mode("overwrite").parquet(outliers_path)
 
     final = cl.format_identifier(imputed, "ParcelID").select(*CLEAN_COLUMNS)
     final.write.mode("overwrite").parquet(output_path)
+    scratch.discard()
     return CleanResult(
         cleaned=spark.read.parquet(output_path),
         outliers=spark.read.parquet(outliers_path),

@@ -255,8 +255,11 @@ def refresh_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job rerun over the merged sales table."""
     merged = merge.apply_changes(_sales(spark, data_dir), _feed(spark, data_dir))
     ws = Workspace(spark)
-    merged = ws.materialize(merged, "sales_merged")
-    return clean_sales(merged, ws).cleaned
+    scratch = Workspace(spark, ws.root)
+    merged = scratch.materialize(merged, "sales_merged")
+    cleaned = clean_sales(merged, ws).cleaned
+    scratch.discard()
+    return cleaned
 
 
 def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:

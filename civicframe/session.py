@@ -61,9 +61,24 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{checkpoint_root(spark)}/civicframe").rstrip("/")
+        self.created: list[str] = []
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        p = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        self.created.append(p)
+        return p
+
+    def discard(self) -> None:
+        """Delete the folders this workspace handed out (and nothing else).
+        Call only when no DataFrame still reads them."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for p in self.created:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            fs = path.getFileSystem(conf)
+            if fs.exists(path):
+                fs.delete(path, True)
+        self.created = []
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and read it back: cuts lineage, so later passes
