@@ -197,3 +197,17 @@ def test_apply_changes_same_time_later_delivery_wins(spark):
         "id long, v string, change_kind string, received_at string, batch_id long",
     ).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
     assert dict(merge.apply_changes(base, feed, key="id").collect()) == {1: "late"}
+
+
+def test_results_do_not_depend_on_partitioning(spark, ws):
+    rng = random.Random(2)
+    rows = [(i, rng.choice(["p", "q", "r", None]), rng.choice([None, 1.0, 2.5, 4.0]), rng.choice([1, 2, None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k string, v double, n long")
+    shuffled = df.repartition(7)
+    for fn in (
+        lambda d: cl.fill_from_peers(d.withColumn("a", F.col("v").cast("string")), "k", "a").select("id", "a"),
+        lambda d: cl.deduplicate(d, ["k", "n"], "id").select("id"),
+        lambda d: cl.impute_group_median(d, "k", "v", "id", ws).select("id", "v"),
+        lambda d: ntile(d, [F.col("v").asc_nulls_first(), F.col("id").asc()], 4, ws, "t").select("id", "t"),
+    ):
+        assert sorted(fn(df).collect()) == sorted(fn(shuffled).collect())
