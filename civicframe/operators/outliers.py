@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.operators.ranking import POSITION, tile_end, values_at_positions, with_positions
+from civicframe.operators.ranking import tile_end, values_at_positions, with_positions
 from civicframe.session import Workspace
 
 FENCE_FACTOR = Decimal("1.5")
@@ -93,7 +93,6 @@ def collect_quartiles(quartiles: DataFrame) -> tuple[int | None, int | None]:
 
 
 __all__ = [
-    "POSITION",
     "approx_tile_quartiles",
     "collect_quartiles",
     "fences",

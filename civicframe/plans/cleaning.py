@@ -129,9 +129,6 @@ def outlier_columns() -> list[str]:
     return [*CLEAN_COLUMNS, "IQR"]
 
 
-__all__ = ["CLEAN_COLUMNS", "CleanResult", "clean_sales", "impute", "outlier_columns", "prepare", "F"]
-
-
 def change_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """How much each cleaning rule changed: one row per measure with its count.
 
@@ -164,3 +161,6 @@ def change_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     wide = joined.agg(*[e.cast("bigint").alias(n) for n, e in measures.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in measures)
     return wide.selectExpr(f"stack({len(measures)}, {stack}) AS (measure, row_count)")
+
+
+__all__ = ["CLEAN_COLUMNS", "CleanResult", "change_summary", "clean_sales", "impute", "outlier_columns", "prepare"]

@@ -57,13 +57,12 @@ def replace_table(df: DataFrame, path: str, *, partition_by: list[str] | None =
     the input before it is read."""
     if overlaps(df, path):
         raise ValueError(f"{path} is also an input of the DataFrame being written")
-    writer = df.write.mode("overwrite")
     if partition_by:
         # Cluster rows by the partition columns so each folder gets few files,
         # while adaptive execution splits a heavy value over several tasks and
         # merges light ones (a plain repartition would put one value in one task).
-        df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*df.columns)
