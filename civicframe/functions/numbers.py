@@ -19,20 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Leading or trailing white space of any kind (ASCII white space and Unicode
-# separators such as the no-break space).
-EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-
-
 def strip_spaces(text: Column | str) -> Column:
-    """Remove leading and trailing white space, including no-break spaces."""
-    return F.regexp_replace(_col(text), EDGE_SPACE_PATTERN, "")
+    """Remove leading and trailing plain spaces (U+0020).  Tabs and no-break
+    spaces are not spaces, so a count carrying one is not a number."""
+    return F.trim(_col(text))
 
 
 def parse_integer_text(text: Column | str) -> Column:
     """Text holding a count -> bigint.
 
-    Leading and trailing white space (no-break spaces included) is removed; what remains must be an optional
+    Leading and trailing plain spaces are removed; what remains must be an optional
     minus sign and digits that fit 64 bits.  Anything else ('', 'n/a',
     '1,279', '12.0') and NULL give NULL."""
     t = strip_spaces(text)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicframe.functions.numbers import EDGE_SPACE_PATTERN, INTEGER_TEXT_PATTERN, parse_decimal_text, percent
+from civicframe.functions.numbers import INTEGER_TEXT_PATTERN, parse_decimal_text, percent
 from civicframe.plans import panels
 from civicframe.session import Workspace
 from civicframe.sinks.tables import create_table, insert_into, read_snapshot
@@ -31,8 +31,8 @@ INGEST_CASE_PANEL_SQL = "SELECT DISTINCT * FROM covid_deaths"
 
 INGEST_VACCINATION_PANEL_SQL = """
 SELECT DISTINCT iso_code, continent, location, date, new_vaccinations AS new_vaccinations_text,
-  CASE WHEN regexp_full_match(regexp_replace(new_vaccinations, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'), '-?[0-9]+')
-       THEN TRY_CAST(regexp_replace(new_vaccinations, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS BIGINT) END
+  CASE WHEN regexp_full_match(trim(new_vaccinations, ' '), '-?[0-9]+')
+       THEN TRY_CAST(trim(new_vaccinations, ' ') AS BIGINT) END
   AS new_vaccinations
 FROM covid_vaccinations
 """
@@ -65,8 +65,8 @@ def ingest_vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VACCINATION_COVERAGE_SNAPSHOT_SQL = f"""
 SELECT Continent, Location, Date, CAST(Population AS DECIMAL(18,0)) AS Population,
-  CASE WHEN regexp_full_match(trim(New_Vaccinations), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-       THEN TRY_CAST(trim(New_Vaccinations) AS DECIMAL(18,0)) END AS New_Vaccinations,
+  CASE WHEN regexp_full_match(trim(New_Vaccinations, ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+       THEN TRY_CAST(trim(New_Vaccinations, ' ') AS DECIMAL(18,0)) END AS New_Vaccinations,
   CAST(RollingPeopleVaccinated AS DECIMAL(18,0)) AS RollingPeopleVaccinated,
   CAST(RollingPeopleVaccinated AS DOUBLE) / NULLIF(CAST(Population AS DOUBLE), 0) * 100 AS Rolling_pct_Vaccinated
 FROM ({panels.VACCINATION_COVERAGE_SQL})
@@ -97,7 +97,7 @@ def vaccination_coverage_snapshot(spark: SparkSession, data_dir: str) -> DataFra
 def running_vaccinations_sql(deaths: str, vaccinations: str) -> str:
     """Spark SQL text of the running vaccinations over two relations.  Same
     plan shape as ``operators.panel.running_total_of_pairs``."""
-    stripped = f"regexp_replace(new_vaccinations, '{_sql_escape(EDGE_SPACE_PATTERN)}', '')"
+    stripped = "trim(new_vaccinations)"
     parsed = f"CASE WHEN {stripped} RLIKE '{_sql_escape(INTEGER_TEXT_PATTERN)}' THEN try_cast({stripped} AS BIGINT) END"
     return f"""
 WITH d AS (SELECT continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL),

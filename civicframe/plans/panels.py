@@ -263,7 +263,7 @@ def align_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Vaccination text read as an integer, in DuckDB.
-_DUCKDB_STRIPPED = r"regexp_replace(v.new_vaccinations, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')"
+_DUCKDB_STRIPPED = "trim(v.new_vaccinations, ' ')"
 _DUCKDB_PARSED_VACCINATIONS = (
     f"CASE WHEN regexp_full_match({_DUCKDB_STRIPPED}, '-?[0-9]+') THEN TRY_CAST({_DUCKDB_STRIPPED} AS BIGINT) END"
 )
