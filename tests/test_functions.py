@@ -50,8 +50,8 @@ def test_split_from_right(spark, text, expected):
 
 
 def test_squeeze_two_passes(spark):
-    vals = ["a  b", "a    b", "a     b", "  lead and trail  ", "tab\t\tstays", "nb  stays", None]
-    assert one_col(spark, vals, squeeze_spaces) == ["a b", "a b", "a  b", "lead and trail", "tab\t\tstays", "nb  stays", None]
+    vals = ["a  b", "a    b", "a     b", "  lead and trail  ", "tab\t\tstays", "nb\u00a0\u00a0stays", None]
+    assert one_col(spark, vals, squeeze_spaces) == ["a b", "a b", "a  b", "lead and trail", "tab\t\tstays", "nb\u00a0\u00a0stays", None]
     assert one_col(spark, ["a     b"], lambda c: squeeze_spaces(c, None)) == ["a b"]
 
 
@@ -101,8 +101,8 @@ def test_format_digit_mask(spark, text, expected):
 
 def test_parse_integer_text(spark):
     # Made-up count texts in the shapes the panels deliver.
-    vals = ["123", " 123 ", "-50", "1,279", "12.0", "", "n/a", None, "99999999999999999999", "7 ", "+5"]
-    assert one_col(spark, vals, parse_integer_text) == [123, 123, -50, None, None, None, None, None, None, 7, None]
+    vals = ["123", " 123 ", "-50", "1,279", "12.0", "", "n/a", None, "99999999999999999999", "7 ", "+5", "5\u00a0", "\t5"]
+    assert one_col(spark, vals, parse_integer_text) == [123, 123, -50, None, None, None, None, None, None, 7, None, None, None]
 
 
 def test_parse_decimal_text(spark):

@@ -13,7 +13,7 @@ from civicframe.operators import cleaning as cl
 from civicframe.session import Workspace
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-ADDRESS_TEXT = st.one_of(st.none(), st.text(alphabet=" ab., ", max_size=12))
+ADDRESS_TEXT = st.one_of(st.none(), st.text(alphabet=" ab.,\u00a0", max_size=12))
 ID_TEXT = st.one_of(st.none(), st.text(alphabet="0123456789 .-X", max_size=14))
 
 
