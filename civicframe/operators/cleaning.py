@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicframe.functions import text as tx
 from civicframe.functions.numbers import to_plain_date
 from civicframe.operators.ranking import exact_group_median, rank_within_groups
-from civicframe.operators.skew import ROWS_COLUMN, attach_by_key
+from civicframe.operators.skew import DEFAULT_MIN_HOT_ROWS, ROWS_COLUMN, attach_by_key
 from civicframe.session import Workspace
 
 YES_NO_CODES = {"Y": "Yes", "N": "No"}
@@ -32,7 +32,7 @@ def standardize_date(df: DataFrame, column: str, out: str, *, truncate_source: b
     return df
 
 
-def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
+def fill_from_peers(df: DataFrame, key: str, column: str, *, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> DataFrame:
     """Fill a NULL ``column`` with the smallest non-NULL value (binary order)
     among the rows of the same ``key``; NULL keys and keys without a donor
     stay NULL.  Idempotent."""
@@ -45,7 +45,9 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
     )
     complete = df.where(F.col(column).isNotNull())
     missing = df.where(F.col(column).isNull())
-    filled = attach_by_key(missing, stats, [key]).withColumn(column, F.coalesce(F.col(column), F.col(donor)))
+    filled = attach_by_key(missing, stats, [key], min_hot_rows=min_hot_rows).withColumn(
+        column, F.coalesce(F.col(column), F.col(donor))
+    )
     return complete.unionByName(filled.select(*df.columns))
 
 
@@ -139,7 +141,9 @@ def group_median(df: DataFrame, key: str, column: str, tiebreak: str, ws: Worksp
     return keys.join(medians, F.col(key).eqNullSafe(F.col("_mkey")), "left").select(key, out)
 
 
-def impute_group_median(df: DataFrame, key: str, column: str, tiebreak: str, ws: Workspace) -> DataFrame:
+def impute_group_median(
+    df: DataFrame, key: str, column: str, tiebreak: str, ws: Workspace, *, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
+) -> DataFrame:
     """Fill a NULL ``column`` with the exact median of its ``key`` group; NULL
     keys and groups without values stay NULL.  Non-NULL values never change."""
     med = "_median"
@@ -150,7 +154,7 @@ def impute_group_median(df: DataFrame, key: str, column: str, tiebreak: str, ws:
     stats = medians.join(needing, key)
     complete = df.where(F.col(column).isNotNull())
     missing = df.where(F.col(column).isNull())
-    filled = attach_by_key(missing, stats, [key]).withColumn(
+    filled = attach_by_key(missing, stats, [key], min_hot_rows=min_hot_rows).withColumn(
         column, F.coalesce(F.col(column), F.col(med).cast(df.schema[column].dataType))
     )
     return complete.unionByName(filled.select(*df.columns))
@@ -162,7 +166,9 @@ def group_means(df: DataFrame, key: str, columns: Mapping[str, str]) -> DataFram
     return df.groupBy(key).agg(*[F.avg(F.col(c).cast("double")).alias(o) for c, o in columns.items()])
 
 
-def impute_group_mean(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def impute_group_mean(
+    df: DataFrame, key: str, columns: list[str], *, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
+) -> DataFrame:
     """Fill each NULL in ``columns`` independently with its ``key`` group mean,
     cast to the column's type (an integer column truncates toward zero).  NULL
     keys and NULL means leave the value NULL."""
@@ -181,7 +187,7 @@ def impute_group_mean(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     )
     complete = df.where(~any_missing)
     missing = df.where(any_missing)
-    filled = attach_by_key(missing, stats, [key]).withColumns(
+    filled = attach_by_key(missing, stats, [key], min_hot_rows=min_hot_rows).withColumns(
         {c: F.coalesce(F.col(c), F.col(m).cast(df.schema[c].dataType)) for c, m in means.items()}
     )
     return complete.unionByName(filled.select(*df.columns))
