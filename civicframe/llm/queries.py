@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.llm import bpe, packing
+from civicframe.llm import bpe, embeddings, jaccard, packing, substrings
 from civicframe.llm.tokens import tokenizer_file
 from civicframe.session import Workspace
 
@@ -33,3 +33,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, SEQUENCE_TOKENS, Workspace(spark))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every passage of 20 or more words that stands earlier in the
+    corpus; the digest is that of the words that stay."""
+    result = substrings.remove_repeats(read(spark, folder, "documents"), Workspace(spark))
+    return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near duplicates (word 5-grams with a Jaccard
+    similarity of 0.8 or more) and how many documents it is that close to."""
+    return jaccard.near_duplicates(read(spark, folder, "documents"), Workspace(spark))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, how many others have a cosine of 0.95 or more with it, and
+    whether it is the one to keep of those connected so."""
+    found = embeddings.near_duplicate_vectors(read(spark, folder, "embeddings"), Workspace(spark))
+    return found.select("vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))
