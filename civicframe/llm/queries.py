@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.llm import bpe, embeddings, jaccard, packing, substrings
+from civicframe.llm import bpe, embeddings, fingerprints, id_store, jaccard, packing, secrets, substrings
 from civicframe.llm.tokens import tokenizer_file
 from civicframe.session import Workspace
 
@@ -53,3 +53,30 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whether it is the one to keep of those connected so."""
     found = embeddings.near_duplicate_vectors(read(spark, folder, "embeddings"), Workspace(spark))
     return found.select("vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, each taken as a path whose text is its version.
+    The ledger starts empty here; a team keeps it between runs."""
+    space = Workspace(spark)
+    found = secrets.scan_versions(read(spark, folder, "documents"), space.path("secret-ledger"), space, path="doc_id")
+    kinds = [secrets.count_kind(F.col("found"), i).alias(f"n_{rule.kind}") for i, rule in enumerate(secrets.BASE_RULES.rules)]
+    rows = found.select("doc_id", *kinds, secrets.spans_text(F.col("found")).alias("spans"))
+    return rows.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint all documents and an edited form of each; ``n_near`` counts
+    the other documents whose fingerprint differs in three bits at most."""
+    space = Workspace(spark)
+    prints = fingerprints.fingerprint_edits(read(spark, folder, "documents"), space)
+    near = fingerprints.near_fingerprints(prints, space).select("doc_id", F.col("n_links").alias("n_near"))
+    return prints.join(near, "doc_id")
+
+
+def stored_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as binary token ids and read every one back by key."""
+    path = Workspace(spark).path("id-store")
+    id_store.write_store(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), path, end_id=1)
+    found = id_store.read_store(spark, path)
+    return found.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
