@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.llm import bpe, embeddings, fingerprints, id_store, jaccard, packing, secrets, substrings
+from civicframe.llm import bpe, embeddings, fingerprints, id_store, jaccard, packing, quality, secrets, substrings
 from civicframe.llm.tokens import tokenizer_file
 from civicframe.session import Workspace
 
 SEQUENCE_TOKENS = 2048
+#: Documents that score less are rejected.
+KEPT_SCORE = 0.3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -80,3 +82,16 @@ def stored_ids(spark: SparkSession, folder: str) -> DataFrame:
     id_store.write_store(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), path, end_id=1)
     found = id_store.read_store(spark, path)
     return found.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by the CRC-32 of their id, is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document with a model fitted on labelled ones."""
+    docs = read(spark, folder, "documents")
+    model = quality.train(docs, read(spark, folder, "labels"), usable=~held_out())
+    scores = quality.score(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEPT_SCORE).cast("int").alias("predicted"))

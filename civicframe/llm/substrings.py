@@ -86,7 +86,7 @@ def _second_level(window: int) -> Callable:
         for batch in batches:
             for row, end, data, borders in text_slices(batch.column(1)):
                 words = hash_words(data, borders)
-                once, _ = _values(batch.column(2).slice(row, end - row))
+                once, _ = _values(batch.column("once").slice(row, end - row))
                 begins, hashes = _open_windows(words, once, window)
                 owner = np.searchsorted(words.first, begins, side="right") - 1
                 keys = batch.column(0).slice(row, end - row).take(pa.array(owner))
@@ -109,17 +109,17 @@ def _kept_words(words: Words, borders: np.ndarray, keep: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(offsets), pa.py_buffer(data[taken])).cast(pa.string())
 
 
-def _removal(window: int) -> Callable:
+def _removal(window: int, carried: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, borders in text_slices(batch.column(1)):
                 words = hash_words(data, borders)
-                once, _ = _values(batch.column(2).slice(row, end - row))
+                once, _ = _values(batch.column("once").slice(row, end - row))
                 begins, hashes = _open_windows(words, once, window)
                 # a window and its text in one value, so that texts don't mix
                 salt = mix(np.arange(end - row, dtype=np.uint64) + np.uint64(1))
                 own = mix(hashes ^ salt[np.searchsorted(words.first, begins, side="right") - 1])
-                firsts, counts = _values(batch.column(3).slice(row, end - row))
+                firsts, counts = _values(batch.column("first").slice(row, end - row))
                 values, where = np.unique(own, return_index=True)
                 original = where[np.isin(values, mix(firsts ^ np.repeat(salt, counts)))]
                 begins = np.delete(begins, original)
@@ -130,17 +130,19 @@ def _removal(window: int) -> Callable:
                 total = np.diff(words.first)
                 kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array(total), pa.array(total - kept), _kept_words(words, borders, keep)],
-                    names=["key", "n_words", "n_removed", "kept"],
+                    [batch.column(0).slice(row, end - row), pa.array(total), pa.array(total - kept), _kept_words(words, borders, keep), *(batch.column(c).slice(row, end - row) for c in carried)],
+                    names=["key", "n_words", "n_removed", "kept", *carried],
                 )
 
     return run
 
 
-def remove_repeats(docs: DataFrame, space: Workspace, *, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, space: Workspace, *, key: str = "doc_id", text: str = "text", window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs``: its key, ``n_words``, ``n_removed`` and ``kept``, the
-    words that stay, joined by one space.  ``key`` is an integer column."""
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    words that stay, joined by one space.  ``key`` is an integer column.  Columns
+    named in ``carry`` follow as they are."""
+    carried = [f"carried_{i}" for i in range(len(carry))]
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *(F.col(c).alias(n) for c, n in zip(carry, carried, strict=True)))
     pairs = "run long, key long"
 
     # a null key becomes a pair of columns that joins without special cases
@@ -150,14 +152,15 @@ def remove_repeats(docs: DataFrame, space: Workspace, *, key: str = "doc_id", te
         return runs.select("run", *slot).groupBy("slot", "none").agg(F.collect_list("run").alias(name))
 
     def removal_inputs(frame: DataFrame, *lists: str) -> DataFrame:
-        return frame.select("key", "text", *lists)
+        return frame.select("key", "text", *carried, *lists)
 
-    counted = rows.mapInArrow(_first_level(window), pairs).groupBy("run").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n"))
+    counted = rows.select("key", "text").mapInArrow(_first_level(window), pairs).groupBy("run").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n"))
     once = space.materialize(per_document(counted.filter("n = 1"), "once"), "single-runs")
 
     # the texts are shuffled by key once; both uses below read that shuffle
     texts = rows.select("*", *slot).join(once, ["slot", "none"], "left")
     first = removal_inputs(texts, "once").mapInArrow(_second_level(window), pairs).groupBy("run").agg(F.min("key").alias("key"))
     marked = texts.join(per_document(first, "first"), ["slot", "none"], "left")
-    result = removal_inputs(marked, "once", "first").mapInArrow(_removal(window), "key long, n_words long, n_removed long, kept string")
-    return result.withColumnRenamed("key", key)
+    schema = removal_inputs(marked).select("key", *(F.lit(0).cast("long").alias(n) for n in ("n_words", "n_removed")), F.lit("").alias("kept"), *carried).schema
+    result = removal_inputs(marked, "once", "first").mapInArrow(_removal(window, carried), schema)
+    return result.withColumnsRenamed({"key": key} | dict(zip(carried, carry, strict=True)))
