@@ -92,7 +92,8 @@ def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray],
         node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
         return pa.table({"node": node, "links": np.array([copies[row].sum() for row in alike]), "root": node[spread(alike)]})
 
-    return dealt.groupBy("component", "a", "b").applyInArrow(count, "node long, links long, root long")
+    # else the groups stay where the join by component has put them, one component to a task
+    return dealt.repartition("component", "a", "b").groupBy("component", "a", "b").applyInArrow(count, "node long, links long, root long")
 
 
 def labelled(rows: DataFrame, nodes: DataFrame, counted: DataFrame, space: Workspace) -> DataFrame:
