@@ -76,9 +76,9 @@ def scan_versions(versions: DataFrame, ledger: str, space: Workspace, *, path: s
     ``versions`` its path, ``blob`` (SHA-256 of the text) and ``found``: spans of
     start, end (exclusive) and kind (the rule's number) in code points.
 
-    ``ledger`` is a folder on shared storage, made when missing.  A batch is
-    added as a folder of its own once all its files are complete, so a run that
-    is cut short leaves the ledger as it was.
+    ``ledger`` is a folder on shared storage, made when missing.  Each run adds a
+    folder of its own.  Every row there is complete in itself, so a run that is
+    cut short leaves contents either scanned or still to scan.
     """
     spark = versions.sparkSession
     rows = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -95,7 +95,10 @@ def scan_versions(versions: DataFrame, ledger: str, space: Workspace, *, path: s
     batch = f"{known}/batch-{space.path('batch').rsplit('-', 1)[-1]}"
     findings.write.parquet(batch)
 
-    ledger_rows = spark.read.option("recursiveFileLookup", "true").parquet(known).dropDuplicates(["blob"])
+    # two runs at once may have scanned the same content; stored apart, so that Spark can
+    # split the paths of a very common content in the join
+    ledger_rows = spark.read.option("recursiveFileLookup", "true").parquet(known)
+    ledger_rows = space.materialize(ledger_rows.join(paths.select("blob"), "blob", "left_semi").dropDuplicates(["blob"]), "findings")
     return paths.join(ledger_rows, "blob").select(F.col("path").alias(path), "blob", "found")
 
 
