@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus sign followed by ASCII digits only.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 # A plain decimal number: optional sign, digits with at most one point.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -98,7 +98,7 @@ def recode(text: Column | str, mapping: Mapping[str, str]) -> Column:
 # 2, 1 and 3 digits, joined by dashes, then a point and two decimals.
 PARCEL_MASK_GROUPS = (2, 1, 3)
 PARCEL_MASK_MIN_DIGITS = 9
-_PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def format_digit_mask(
@@ -117,16 +117,18 @@ def format_digit_mask(
     """
     original = _col(text)
     s = F.regexp_replace(original, "[ -]", "")
-    # Half-up rounding to `decimals` places depends only on the next digit, so
-    # the fraction is cut to decimals + 1 digits before the exact decimal cast.
-    kept = F.regexp_replace(s, rf"^([0-9]*\.?[0-9]{{0,{decimals + 1}}})[0-9]*$", "$1")
-    exact = kept.try_cast(f"decimal(38,{decimals + 1})")
-    rounded = F.round(exact, decimals).cast(f"decimal(38,{decimals})").cast("string")
-    width = min_digits + 1 + decimals
-    padded = F.lpad(rounded, F.greatest(F.lit(width), F.length(rounded)), "0")
+    # Rounded as text, so identifiers of any length fit: the digits up to the
+    # last decimal, plus one at their end when the next digit is 5 or more.
+    fraction = F.rpad(F.regexp_extract(s, r"\.([0-9]*)\z", 1), decimals + 1, "0")
+    digits = F.concat(F.regexp_extract(s, r"^([0-9]*)", 1), F.left(fraction, F.lit(decimals)))
+    before, last = F.regexp_extract(digits, r"^(.*?)[0-8]?9*\z", 1), F.regexp_extract(digits, r"([0-8]?)9*\z", 1)
+    nines = F.length(digits) - F.length(before) - F.length(last)
+    plus_one = F.concat(before, (F.coalesce(last.try_cast("int"), F.lit(0)) + 1).cast("string"), F.repeat(F.lit("0"), nines))
+    rounded = F.regexp_replace(F.when(F.right(fraction, F.lit(1)) >= "5", plus_one).otherwise(digits), "^0+", "")
+    padded = F.lpad(rounded, F.greatest(F.lit(min_digits + decimals), F.length(rounded)), "0")
     group_pattern = "".join(f"([0-9]{{{g}}})" for g in groups)
-    pattern = rf"^([0-9]*){group_pattern}\.([0-9]{{{decimals}}})$"
+    pattern = rf"^([0-9]*){group_pattern}([0-9]{{{decimals}}})$"
     n = len(groups)
     replacement = "$1-" + "-".join(f"${i + 2}" for i in range(n)) + f".${n + 2}"
     formatted = F.regexp_replace(padded, pattern, replacement)
-    return F.when(s.rlike(_PLAIN_DECIMAL) & exact.isNotNull(), formatted).otherwise(original)
+    return F.when(s.rlike(_PLAIN_DECIMAL), formatted).otherwise(original)

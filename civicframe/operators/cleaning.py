@@ -167,17 +167,20 @@ def group_means(df: DataFrame, key: str, columns: Mapping[str, str]) -> DataFram
 
 
 def impute_group_mean(
-    df: DataFrame, key: str, columns: list[str], *, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
+    df: DataFrame, key: str, columns: list[str], *, means_of: DataFrame | None = None, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
 ) -> DataFrame:
     """Fill each NULL in ``columns`` independently with its ``key`` group mean,
     cast to the column's type (an integer column truncates toward zero).  NULL
-    keys and NULL means leave the value NULL."""
+    keys and NULL means leave the value NULL.
+
+    ``means_of`` may name a table with the same keys and columns that is cheaper
+    to read than ``df``, such as one stored before other columns were filled."""
     means = {c: f"_mean_{c}" for c in columns}
     any_missing = None
     for c in columns:
         any_missing = F.col(c).isNull() if any_missing is None else any_missing | F.col(c).isNull()
     stats = (
-        df.where(F.col(key).isNotNull())
+        (df if means_of is None else means_of).where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
             *[F.avg(F.col(c).cast("double")).alias(m) for c, m in means.items()],

@@ -122,21 +122,11 @@ def running_total_of_pairs(
     Pairs sharing entity and time share one total; NULL values are skipped, so
     the total is NULL until the entity's first non-NULL value.
 
-    The running sum is computed on one row per (entity, time) - the right
-    side's per-key sum times the left side's per-key row count, which is what
-    the pairs contribute - so the window never holds more than one row per day
-    of an entity, whatever the repeats, and the pairs themselves are shuffled
-    only once, by the join."""
-    keys = [entity, time]
-    left_counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
-    right_sums = right.groupBy(*keys).agg(F.sum(value).alias("_right_sum"))
-    per_day = left_counts.join(right_sums, keys).select(
-        *keys, (F.col("_left_rows") * F.col("_right_sum")).alias("_day_sum")
-    )
-    running = per_day.select(
-        *keys, F.sum("_day_sum").over(Window.partitionBy(entity).orderBy(time)).cast("bigint").alias(out)
-    )
-    return left.join(right, keys).join(running, keys)
+    The panels are joined once; the sum then runs over the pairs of an entity,
+    which its days bound (the default frame takes in all pairs of the same
+    time)."""
+    joined = left.join(right, [entity, time])
+    return joined.withColumn(out, F.sum(value).over(Window.partitionBy(entity).orderBy(time)).cast("bigint"))
 
 
 def running_vaccinations(
@@ -211,8 +201,8 @@ def trailing_average(
     df: DataFrame, entity: str, time: str, measures: dict[str, str], days: int = 7
 ) -> DataFrame:
     """Per entity and day: each measure summed over the day's rows and its
-    trailing ``days``-day average (sum over the days from ``time - days + 1``
-    to ``time``, divided by ``days``; NULL when the window holds no value).
+    trailing average over the days from ``time - days + 1`` to ``time`` that
+    report it (NULL when none does).
 
     Exact repeated rows are removed first.  The window runs over one row per
     entity and day, so its size is bounded by the calendar, not by repeats."""
@@ -222,5 +212,5 @@ def trailing_average(
         entity,
         time,
         *[F.col(c) for c in measures],
-        *[(F.sum(c).over(w) / F.lit(float(days))).alias(out) for c, out in measures.items()],
+        *[F.avg(c).over(w).alias(out) for c, out in measures.items()],
     )

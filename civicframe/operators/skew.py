@@ -5,11 +5,12 @@ is one row per key and must be attached back to the rows of its key.  A plain
 shuffle join sends every row of a key to one task, so a key holding a third of
 the table would hold a third of the work.  ``attach_by_key`` splits the keys:
 
-* hot keys - at most ``max_hot_keys`` keys with at least ``min_hot_rows``
-  rows - are broadcast (a size bound that holds by construction) and joined on
-  the map side, so their rows stay spread over all input tasks;
+* hot keys - those with at least ``min_hot_rows`` rows and at least one in
+  ``MOST_HOT_KEYS`` of all rows, hence never more than that many keys - are
+  broadcast and joined on the map side, so their rows stay spread over all
+  input tasks;
 * every other key is joined by the usual shuffle join, where no key holds more
-  rows than the smallest hot-key candidate.
+  rows than that.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 ROWS_COLUMN = "_rows"
 DEFAULT_MIN_HOT_ROWS = 100_000
-DEFAULT_MAX_HOT_KEYS = 64
+MOST_HOT_KEYS = 10_000
 
 
 def hot_keys(
@@ -30,15 +31,11 @@ def hot_keys(
     *,
     rows_column: str = ROWS_COLUMN,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """The heaviest keys of a per-key count table, at most ``max_hot_keys`` rows."""
-    return (
-        counts.where(F.col(rows_column) >= F.lit(min_hot_rows))
-        .orderBy(F.col(rows_column).desc())
-        .limit(max_hot_keys)
-        .select(*keys)
-    )
+    """All hot keys of a per-key count table."""
+    total = counts.agg(F.sum(rows_column)).scalar()
+    least = F.greatest(F.lit(min_hot_rows), total / F.lit(MOST_HOT_KEYS))
+    return counts.where(F.col(rows_column) >= least).select(*keys)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str], renamed: list[str], null_safe: bool) -> Column:
@@ -56,7 +53,6 @@ def attach_by_key(
     null_safe: bool = False,
     rows_column: str = ROWS_COLUMN,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Left-join ``stats`` (one row per key, plus a ``rows_column`` count of the
     key's rows) onto ``rows``.  Every row is kept exactly once; rows whose key
@@ -66,7 +62,7 @@ def attach_by_key(
     renamed = [f"_key{i}" for i in range(len(keys))]
     flag = "_hot"
 
-    hot = hot_keys(stats, keys, rows_column=rows_column, min_hot_rows=min_hot_rows, max_hot_keys=max_hot_keys)
+    hot = hot_keys(stats, keys, rows_column=rows_column, min_hot_rows=min_hot_rows)
     hot_stats = (
         stats.join(hot, keys, "left_semi") if not null_safe else _semi_null_safe(stats, hot, keys)
     ).select(*[F.col(k).alias(r) for k, r in zip(keys, renamed, strict=True)], *value_cols, F.lit(True).alias(flag))

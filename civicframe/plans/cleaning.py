@@ -83,7 +83,7 @@ def impute(prepared: DataFrame, ws: Workspace) -> DataFrame:
     """Steps 10-12: group imputations over the surviving rows."""
     df = cl.impute_group_median(prepared, "ParcelID", "Acreage", "UniqueID", ws)
     df = cl.sentence_case(df, ["OwnerName"])
-    return cl.impute_group_mean(df, "LandUse", ROOMS)
+    return cl.impute_group_mean(df, "LandUse", ROOMS, means_of=prepared)
 
 
 @dataclass
@@ -125,10 +125,6 @@ def clean_sales(sales: DataFrame, ws: Workspace, output_path: str | None = None,
     )
 
 
-def outlier_columns() -> list[str]:
-    return [*CLEAN_COLUMNS, "IQR"]
-
-
 def change_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """How much each cleaning rule changed: one row per measure with its count.
 

@@ -391,8 +391,8 @@ WITH daily AS (
   SELECT location, date, CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths
   FROM (SELECT DISTINCT * FROM covid_deaths WHERE continent IS NOT NULL) GROUP BY location, date)
 SELECT location, date, new_cases, new_deaths,
-  sum(new_cases) OVER w / 7.0 AS new_cases_7day_avg,
-  sum(new_deaths) OVER w / 7.0 AS new_deaths_7day_avg
+  avg(new_cases) OVER w AS new_cases_7day_avg,
+  avg(new_deaths) OVER w AS new_deaths_7day_avg
 FROM daily
 WINDOW w AS (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 ORDER BY location, date

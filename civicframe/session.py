@@ -92,6 +92,17 @@ def workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark)
 
 
+def finished_folders(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """Folders ``root/name=<number>`` whose write finished, by number.  Spark sets
+    the ``_SUCCESS`` marker last; a folder without it is not taken for data."""
+    if not path_exists(spark, root):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    folders = [f.getPath().toString() for f in found if f.getPath().getName().startswith(f"{name}=")]
+    return {int(f.rsplit("=", 1)[1]): f for f in folders if path_exists(spark, f"{f}/_SUCCESS")}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicframe.session import finished_folders
+
 BATCH = "batch"
 
 
@@ -14,8 +16,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+def read_log(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
+    """The finished batches numbered above ``after``; None when there are none.
+    A batch whose write was cut short is left to its replay."""
+    paths = [path for number, path in finished_folders(spark, root, BATCH).items() if number > after]
+    return spark.read.option("basePath", root).parquet(*paths) if paths else None
 
 
 def latest_per_key(log: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:

@@ -12,10 +12,9 @@ overrides a newer one, and re-deliveries change nothing."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicframe.operators.merge import as_state, current_rows, merge_state
-from civicframe.session import path_exists
+from civicframe.session import finished_folders
 from civicframe.sources.tables import SALE_UPDATES_SCHEMA
 from civicframe.streaming.log import BATCH, read_log, write_batch
 from civicframe.streaming.panels import StreamRun, _run, read_parquet_stream
@@ -37,34 +36,30 @@ def run_sale_feed(feed: DataFrame, run: StreamRun) -> None:
 
 
 def _newest_state(spark: SparkSession, base: DataFrame, versions: str | None) -> tuple[DataFrame, int]:
-    if versions and path_exists(spark, versions):
-        through = spark.read.parquet(versions).agg(F.max(THROUGH)).first()[0]
-        if through is not None:
-            state = spark.read.parquet(f"{versions}/{THROUGH}={through}")
-            return state, int(through)
+    finished = finished_folders(spark, versions, THROUGH) if versions else {}
+    if finished:
+        through = max(finished)
+        return spark.read.parquet(finished[through]), through
     return as_state(base), -1
 
 
 def _log_after(spark: SparkSession, run: StreamRun, through: int) -> DataFrame | None:
-    if not path_exists(spark, run.output):
-        return None
-    return read_log(spark, run.output).where(F.col(BATCH) > F.lit(through)).drop(BATCH)
+    log = read_log(spark, run.output, through)
+    return None if log is None else log.drop(BATCH)
 
 
 def compact(spark: SparkSession, base: DataFrame, run: StreamRun, versions: str) -> int | None:
     """Fold the batches logged since the newest state version into a new
     version ``versions/through=<last batch>``; returns that batch id (None
     when there was nothing new).  A compaction that dies half way leaves no
-    committed version, and the next one redoes it."""
+    finished version, and the next one redoes it."""
     state, through = _newest_state(spark, base, versions)
-    changes = _log_after(spark, run, through)
-    if changes is None:
+    last = max(finished_folders(spark, run.output, BATCH), default=-1)
+    if last <= through:
         return None
-    last = read_log(spark, run.output).agg(F.max(BATCH)).first()[0]
-    if last is None or int(last) <= through:
-        return None
-    merge_state(state, changes).write.mode("overwrite").parquet(f"{versions}/{THROUGH}={int(last)}")
-    return int(last)
+    changes = _log_after(spark, run, through)
+    merge_state(state, changes).write.mode("overwrite").parquet(f"{versions}/{THROUGH}={last}")
+    return last
 
 
 def current_sales(spark: SparkSession, base: DataFrame, run: StreamRun, versions: str | None = None) -> DataFrame:

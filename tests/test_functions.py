@@ -88,6 +88,8 @@ def test_recode(spark):
         ("12.344999", "000-00-0-012.34"),
         ("999999999.999", "1000-00-0-000.00"),
         (".5", "000-00-0-000.50"),
+        ("1" * 34 + "999999.999", "1" * 33 + "2-00-0-000.00"),
+        ("123\n", "123\n"),
         ("1.2.3", "1.2.3"),
         ("", ""),
         (None, None),
@@ -101,8 +103,8 @@ def test_format_digit_mask(spark, text, expected):
 
 def test_parse_integer_text(spark):
     # Made-up count texts in the shapes the panels deliver.
-    vals = ["123", " 123 ", "-50", "1,279", "12.0", "", "n/a", None, "99999999999999999999", "7 ", "+5", "5\u00a0", "\t5"]
-    assert one_col(spark, vals, parse_integer_text) == [123, 123, -50, None, None, None, None, None, None, 7, None, None, None]
+    vals = ["123", " 123 ", "-50", "1,279", "12.0", "", "n/a", None, "99999999999999999999", "7 ", "+5", "5\u00a0", "\t5", "123\n"]
+    assert one_col(spark, vals, parse_integer_text) == [123, 123, -50, None, None, None, None, None, None, 7, None, None, None, None]
 
 
 def test_parse_decimal_text(spark):

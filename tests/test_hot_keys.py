@@ -5,6 +5,7 @@ fills still equal their SQL statements."""
 from pyspark.sql import functions as F
 
 from civicframe.operators import cleaning as cl
+from civicframe.operators.skew import hot_keys
 from civicframe.plans import sales_sql
 from civicframe.session import Workspace
 from civicframe.sources import read_table
@@ -31,3 +32,8 @@ def test_hot_path_fills_match_sql(spark):
         min_hot_rows=5,
     )
     assert_same_rows(rooms, sales_sql.IMPUTE_ROOMS_BY_LAND_USE_SQL, D)
+
+
+def test_every_hot_key_is_found(spark):
+    counts = spark.range(300).selectExpr("id AS k", "IF(id < 200, 60, 40) AS _rows")
+    assert hot_keys(counts, ["k"], min_hot_rows=50).count() == 200

@@ -133,7 +133,7 @@ def test_exact_group_median_with_a_hot_group(spark, ws):
 def test_attach_by_key_hot_path_equals_join(spark):
     rows = spark.createDataFrame([(i, "hot" if i % 2 else f"k{i % 7}") for i in range(300)] + [(999, None)], "id long, k string")
     stats = rows.groupBy("k").agg(F.count(F.lit(1)).alias("_rows"), F.max("id").alias("top"))
-    forced = attach_by_key(rows, stats, ["k"], min_hot_rows=50, max_hot_keys=2)
+    forced = attach_by_key(rows, stats, ["k"], min_hot_rows=50)
     plain = rows.join(stats.drop("_rows"), "k", "left")
     assert sorted(forced.select("id", "top").collect()) == sorted(plain.select("id", "top").collect())
     assert forced.count() == rows.count()

@@ -101,3 +101,24 @@ def test_stream_upsert_applies_each_change_once(spark, scratch):
     assert ss.compact(spark, base, run, versions) is None
     _same(ss.current_sales(spark, base, run, versions), expected)
     assert got.groupBy("UniqueID").count().where(F.col("count") > 1).count() == 0
+
+
+def test_unfinished_versions_and_batches_are_not_read(spark, scratch):
+    src = f"{scratch}/feed"
+    _split(f"{D}/sale_updates.parquet", src, 3, 0, 3)
+    run, versions = StreamRun(f"{scratch}/ck", f"{scratch}/log"), f"{scratch}/state"
+    base = read_table(spark, D, "property_sales")
+    expected = merge.apply_changes(base, read_table(spark, D, "sale_updates"))
+    ss.run_sale_feed(ss.read_feed_stream(spark, src, 1), run)
+    os.makedirs(f"{versions}/through=0/_temporary")  # a version that died before its first file
+    _same(ss.current_sales(spark, base, run, versions), expected)
+    last = ss.compact(spark, base, run, versions)
+    # the newest version loses its end, as if its write had been cut short
+    os.rename(f"{versions}/through={last}/_SUCCESS", f"{versions}/through={last}/_PARTLY")
+    _same(ss.current_sales(spark, base, run, versions), expected)
+    assert ss.compact(spark, base, run, versions) == last
+    _same(ss.current_sales(spark, base, run, versions), expected)
+    # a batch cut short is neither read nor folded in, and its replay counts
+    os.makedirs(f"{scratch}/log/batch={last + 1}")
+    assert ss.compact(spark, base, run, versions) is None
+    _same(ss.current_sales(spark, base, run, versions), expected)
