@@ -5,12 +5,12 @@ is one row per key and must be attached back to the rows of its key.  A plain
 shuffle join sends every row of a key to one task, so a key holding a third of
 the table would hold a third of the work.  ``attach_by_key`` splits the keys:
 
-* hot keys - those with at least ``min_hot_rows`` rows and at least one in
-  ``MOST_HOT_KEYS`` of all rows, hence never more than that many keys - are
-  broadcast and joined on the map side, so their rows stay spread over all
-  input tasks;
-* every other key is joined by the usual shuffle join, where no key holds more
-  rows than that.
+* hot keys - the ``MOST_HOT_KEYS`` heaviest of those with at least
+  ``min_hot_rows`` rows - are broadcast and joined on the map side, so their rows
+  stay spread over all input tasks;
+* every other key is joined by the usual shuffle join.  It has fewer than
+  ``min_hot_rows`` rows or, since that many keys are heavier, at most one in
+  ``MOST_HOT_KEYS`` of all rows.
 """
 
 from __future__ import annotations
@@ -32,10 +32,9 @@ def hot_keys(
     rows_column: str = ROWS_COLUMN,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
-    """All hot keys of a per-key count table."""
-    total = counts.agg(F.sum(rows_column)).scalar()
-    least = F.greatest(F.lit(min_hot_rows), total / F.lit(MOST_HOT_KEYS))
-    return counts.where(F.col(rows_column) >= least).select(*keys)
+    """The hot keys of a per-key count table."""
+    heavy = counts.where(F.col(rows_column) >= F.lit(min_hot_rows))
+    return heavy.orderBy(F.col(rows_column).desc()).limit(MOST_HOT_KEYS).select(*keys)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str], renamed: list[str], null_safe: bool) -> Column:
