@@ -24,7 +24,6 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +187,7 @@ def lookup(spark: SparkSession, path: str, keys: list[int | None]) -> dict[int |
     wanted = np.array([NO_KEY if k is None else k for k in keys], dtype=np.int64)
     real = [k for k in keys if k is not None]
     shards = spark.read.parquet(f"{path}/shards")
-    near = F.lit(None in keys) & (F.col("last_key").isNull() | F.lit(True))
+    near = F.lit(None in keys)
     if real:
         near |= (F.col("first_key") <= max(real)) & (F.col("last_key") >= min(real))
     out = {}
@@ -205,9 +204,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     first = np.concatenate([[0], np.cumsum([s["ids"] for s in shards])]).astype(int).tolist()
     table = spark.createDataFrame([(s["shard"], b, s["ids"]) for s, b in zip(shards, first, strict=False)], "shard string, base long, ids long")
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
-            for row in frame.to_pylist():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
                 shard = Shard(path, row["shard"])
                 width, keys = _width(path, row["shard"], row["ids"]), shard.keys()
                 for at in range(0, len(keys), 500):

@@ -1,7 +1,5 @@
 import os
 
-import pytest
-
 from civicframe.llm.token_counts import TokenCounts
 from civicframe.llm.tokens import TextEncoder, tokenizer_file
 
