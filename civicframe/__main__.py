@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from civicframe.plans import panel_outputs, panels, sales
+from civicframe.plans import panel_outputs, panel_reports, panels, sales, sales_reports
 
-JOB_MODULES = (panels, panel_outputs, sales)
+JOB_MODULES = (panels, panel_outputs, panel_reports, sales, sales_reports)
 
 
 def jobs() -> dict:

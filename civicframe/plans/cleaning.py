@@ -159,4 +159,4 @@ def change_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(measures)}, {stack}) AS (measure, row_count)")
 
 
-__all__ = ["CLEAN_COLUMNS", "CleanResult", "change_summary", "clean_sales", "impute", "outlier_columns", "prepare"]
+__all__ = ["CLEAN_COLUMNS", "CleanResult", "change_summary", "clean_sales", "impute", "prepare"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicframe.functions.numbers import parse_integer_text
 from civicframe.operators import panel
 from civicframe.sources import read_table
 
@@ -342,18 +341,6 @@ def unmatched_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parsed_vaccinations(df: DataFrame) -> DataFrame:
-    """The vaccination panel with the count text kept and read as an integer."""
-    return df.select(
-        "iso_code",
-        "continent",
-        "location",
-        "date",
-        F.col("new_vaccinations").alias("new_vaccinations_text"),
-        parse_integer_text("new_vaccinations").alias("new_vaccinations"),
-    )
-
-
 # --- added summaries ----------------------------------------------------------
 
 LATEST_VACCINATION_COVERAGE_SQL = f"""

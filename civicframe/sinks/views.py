@@ -2,7 +2,10 @@
 
 A view is published from SQL text, which Spark stores and re-analyzes on
 every read: each read lists the source files again, so it reflects the
-tables as they are at read time.  Publishing again replaces the definition."""
+tables as they are at read time.  Publishing again replaces the definition.
+The session's catalog keeps the view: with a lasting catalog (a Hive metastore,
+say) later sessions read it too, with the built-in one all sessions of the
+application."""
 
 from __future__ import annotations
 
@@ -14,10 +17,10 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Create or replace temporary view ``name`` as ``sql``; return a read of it."""
+    """Create or replace view ``name`` as ``sql``; return a read of it."""
     if not _NAME.match(name):
         raise ValueError(f"not a plain view name: {name!r}")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return spark.table(name)
 
 
