@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.graph import connected_components, labelled, links_inside, spread
+from civicframe.llm.graph import labelled, links_inside, spread
+from civicframe.operators.components import connected_components
 from civicframe.session import Workspace
 
 COSINE = 0.95

@@ -24,10 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.graph import connected_components, labelled, links_inside
+from civicframe.llm.graph import labelled, links_inside
 from civicframe.llm.jaccard import ngrams
 from civicframe.llm.text_arrays import hash_words, mix, text_slices
 from civicframe.llm.tokens import text_runs
+from civicframe.operators.components import connected_components
 from civicframe.session import Workspace
 
 BYTES = 16

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.graph import connected_components, labelled, links_inside
+from civicframe.llm.graph import labelled, links_inside
 from civicframe.llm.text_arrays import Words, hash_words, mix, run_hashes, text_slices
+from civicframe.operators.components import connected_components
 from civicframe.session import Workspace
 
 NGRAM = 5
