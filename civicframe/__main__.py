@@ -3,7 +3,8 @@
     python -m civicframe JOB DATA_DIR OUTPUT [--master local[8]]
     spark-submit --py-files civicframe.zip -m civicframe ...   (cluster)
 
-``--list`` prints the job names."""
+``--list`` prints the job names.  ``--home`` names a folder for what the job keeps
+between runs: its stored table, which the next run replaces, or a stream's progress."""
 
 from __future__ import annotations
 
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
+    parser.add_argument("--home", default=None, help="folder that a job which stores something keeps between runs")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -48,11 +50,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, DATA_DIR and OUTPUT are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = available[args.job]
+    if args.home and "home" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing between runs")
+    kept = {"home": args.home} if args.home else {}
     builder = SparkSession.builder.appName(f"civicframe-{args.job}")
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    job(spark, args.data_dir, **kept).write.mode("overwrite").parquet(args.output)
     return 0
 
 

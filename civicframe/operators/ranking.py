@@ -26,22 +26,19 @@ _LOCAL = "_local"
 
 # Target size of one range partition of the numbered table.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_PARTITIONS = 200_000
+# A source that cannot tell its size counts as nearly 2**63 bytes in Spark's estimates.
+UNKNOWN_BYTES = 2**62
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
+def _estimated_bytes(df: DataFrame) -> int:
     """An upper estimate of the bytes ``df`` carries: Catalyst's size estimate
-    (the figure ``explain("cost")`` prints), capped by the total size of the
-    relations it reads, since without cost-based statistics a join is
-    estimated as the product of its inputs.  None when unavailable."""
-    try:
-        plan = df._jdf.queryExecution().optimizedPlan()
-        total = int(str(plan.stats().sizeInBytes()))
-        leaves = plan.collectLeaves()
-        read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-        return min(total, read)
-    except Exception:
-        return None
+    (the figure ``explain("cost")`` prints), but no more than the relations it
+    reads, since without cost-based statistics a join is estimated as the
+    product of its inputs."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return min(int(str(plan.stats().sizeInBytes())), read)
 
 
 def _num_partitions(df: DataFrame) -> int:
@@ -49,9 +46,7 @@ def _num_partitions(df: DataFrame) -> int:
     and never fewer than the session's shuffle partitions."""
     base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     size = _estimated_bytes(df)
-    if size is None:
-        return base
-    return int(min(MAX_PARTITIONS, max(base, -(-size // TARGET_PARTITION_BYTES))))
+    return base if size >= UNKNOWN_BYTES else max(base, -(-size // TARGET_PARTITION_BYTES))
 
 
 def with_positions(

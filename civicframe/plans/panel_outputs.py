@@ -13,7 +13,8 @@ from civicframe.session import Workspace
 from civicframe.sinks.tables import create_table, insert_into, read_snapshot
 from civicframe.sinks.views import parquet_relation, publish_view
 from civicframe.sources import ingest
-from civicframe.sources.tables import table_path
+from civicframe.sources.tables import COVID_DEATHS_SCHEMA, COVID_VACCINATIONS_SCHEMA, table_path
+from civicframe.streaming import panels as sp
 
 # Declared layout of the coverage snapshot table.
 SNAPSHOT_SCHEMA = T.StructType(
@@ -38,29 +39,21 @@ FROM covid_vaccinations
 """
 
 
-def _stable_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([Workspace(spark).root, *parts])
+# Jobs that store something take ``home``, a folder of their own.  Runs given the
+# same one replace the stored table, or go on where the stream stopped.  Without
+# it each run gets a new folder, so that results of earlier ones stay readable.
 
 
-# The registered jobs below write each run to a fresh folder, so a DataFrame
-# returned by an earlier run stays readable; the library functions they call
-# replace whatever is at the path they are given.
-
-
-def ingest_case_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_case_panel(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The case panel as a typed, deduplicated table partitioned by date."""
-    return ingest.ingest_case_panel(spark, data_dir, Workspace(spark).path("ingest-covid_deaths"))
+    home = home or Workspace(spark).path("ingest-covid_deaths")
+    return ingest.ingest_case_panel(spark, data_dir, f"{home}/table")
 
 
-def ingest_vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_vaccination_panel(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The vaccination panel with its count parsed; bad text also quarantined."""
-    out = ingest.ingest_vaccination_panel(
-        spark,
-        data_dir,
-        Workspace(spark).path("ingest-covid_vaccinations"),
-        Workspace(spark).path("ingest-covid_vaccinations_quarantine"),
-    )
-    return out.typed
+    home = home or Workspace(spark).path("ingest-covid_vaccinations")
+    return ingest.ingest_vaccination_panel(spark, data_dir, f"{home}/table", f"{home}/quarantine").typed
 
 
 VACCINATION_COVERAGE_SNAPSHOT_SQL = f"""
@@ -88,10 +81,10 @@ def build_coverage_snapshot(coverage: DataFrame, path: str) -> DataFrame:
     return stored.withColumn(panels.panel.COVERAGE_PCT, percent("RollingPeopleVaccinated", "Population"))
 
 
-def vaccination_coverage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_coverage_snapshot(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Vaccination coverage persisted as a typed snapshot and read back."""
-    path = Workspace(spark).path("snapshot-vaccination_coverage")
-    return build_coverage_snapshot(panels.vaccination_coverage(spark, data_dir), path)
+    home = home or Workspace(spark).path("snapshot-vaccination_coverage")
+    return build_coverage_snapshot(panels.vaccination_coverage(spark, data_dir), f"{home}/table")
 
 
 def running_vaccinations_sql(deaths: str, vaccinations: str) -> str:
@@ -159,11 +152,11 @@ REPORT_RESULT_SETS = [
 ]
 
 
-def covid_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def covid_exploration_report(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the whole exploration: every result set written under the report
     folder, plus the coverage snapshot and the coverage view.  Returns one row
     per output: its name, kind, row count and location."""
-    root = _stable_path(spark, "report")
+    root = home or Workspace(spark).path("report")
     index = []
     for name in REPORT_RESULT_SETS:
         path = f"{root}/{name}"
@@ -182,58 +175,37 @@ def covid_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams -----------------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, name: str):
-    from civicframe.streaming.panels import StreamRun
+def _case_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sp.read_panel_stream(spark, table_path(data_dir, "covid_deaths"), COVID_DEATHS_SCHEMA)
 
-    ws = Workspace(spark)
-    return StreamRun(checkpoint=ws.path(f"{name}-checkpoint"), output=ws.path(f"{name}-log"))
 
-
-def stream_global_new_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_global_new_by_date(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """global_new_by_date kept current by a stream over the case panel."""
-    from civicframe.sources.tables import COVID_DEATHS_SCHEMA
-    from civicframe.streaming import panels as sp
-
-    run = _stream_run(spark, "stream_global_new_by_date")
-    sp.run_global_new_by_date(sp.read_panel_stream(spark, table_path(data_dir, "covid_deaths"), COVID_DEATHS_SCHEMA), run)
+    run = sp.StreamRun.within(home or Workspace(spark).path("stream_global_new_by_date"))
+    sp.run_global_new_by_date(_case_stream(spark, data_dir), run)
     return sp.current_global_new_by_date(spark, run)
 
 
-def stream_peak_deaths_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peak_deaths_by_location(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """peak_deaths_by_location kept current by a stream over the case panel."""
-    from civicframe.sources.tables import COVID_DEATHS_SCHEMA
-    from civicframe.streaming import panels as sp
-
-    run = _stream_run(spark, "stream_peak_deaths_by_location")
-    sp.run_peak_deaths_by_location(
-        sp.read_panel_stream(spark, table_path(data_dir, "covid_deaths"), COVID_DEATHS_SCHEMA), run
-    )
+    run = sp.StreamRun.within(home or Workspace(spark).path("stream_peak_deaths_by_location"))
+    sp.run_peak_deaths_by_location(_case_stream(spark, data_dir), run)
     return sp.current_peak_deaths_by_location(spark, run)
 
 
-def stream_deaths_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deaths_by_continent(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """deaths_by_continent kept current by a stream over the case panel."""
-    from civicframe.sources.tables import COVID_DEATHS_SCHEMA
-    from civicframe.streaming import panels as sp
-
-    run = _stream_run(spark, "stream_deaths_by_continent")
-    sp.run_deaths_by_continent(sp.read_panel_stream(spark, table_path(data_dir, "covid_deaths"), COVID_DEATHS_SCHEMA), run)
+    run = sp.StreamRun.within(home or Workspace(spark).path("stream_deaths_by_continent"))
+    sp.run_deaths_by_continent(_case_stream(spark, data_dir), run)
     return sp.current_deaths_by_continent(spark, run)
 
 
-def stream_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vaccination_coverage(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """vaccination_coverage kept current by streams over both panels."""
-    from civicframe.sources.tables import COVID_DEATHS_SCHEMA, COVID_VACCINATIONS_SCHEMA
-    from civicframe.streaming import panels as sp
-
-    run = _stream_run(spark, "stream_vaccination_coverage")
-    landed = Workspace(spark).path("stream_vaccination_coverage-landed")
-    sp.run_vaccination_coverage(
-        sp.read_panel_stream(spark, table_path(data_dir, "covid_deaths"), COVID_DEATHS_SCHEMA),
-        sp.read_panel_stream(spark, table_path(data_dir, "covid_vaccinations"), COVID_VACCINATIONS_SCHEMA),
-        run,
-        landed,
-    )
+    home = home or Workspace(spark).path("stream_vaccination_coverage")
+    run = sp.StreamRun.within(home)
+    doses = sp.read_panel_stream(spark, table_path(data_dir, "covid_vaccinations"), COVID_VACCINATIONS_SCHEMA)
+    sp.run_vaccination_coverage(_case_stream(spark, data_dir), doses, run, f"{home}/landed")
     return sp.current_vaccination_coverage(spark, run)
 
 

@@ -21,6 +21,9 @@ from civicframe.operators.skew import attach_by_key
 from civicframe.plans.cleaning import DEDUP_KEYS, OWNER_PARTS, ROOMS, change_summary, clean_sales
 from civicframe.session import Workspace
 from civicframe.sources import read_table
+from civicframe.sources.tables import table_path
+from civicframe.streaming import sales as ss
+from civicframe.streaming.panels import StreamRun
 
 ID = "UniqueID"
 
@@ -222,9 +225,11 @@ def approx_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- whole jobs -------------------------------------------------------------
 
 
-def clean_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning job; returns the cleaned table as written."""
-    return clean_sales(_sales(spark, data_dir), Workspace(spark)).cleaned
+def clean_property_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The whole cleaning job; returns the cleaned table as written.  Runs given
+    the same folder ``home`` replace its table and outlier report."""
+    outputs = (f"{home}/clean_sales", f"{home}/price_outliers") if home else ()
+    return clean_sales(_sales(spark, data_dir), Workspace(spark), *outputs).cleaned
 
 
 def price_outliers_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,15 +267,11 @@ def refresh_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
-def stream_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table kept current by streaming the change feed into a log."""
-    from civicframe.sources.tables import table_path
-    from civicframe.streaming import sales as ss
-    from civicframe.streaming.panels import StreamRun
-
-    ws = Workspace(spark)
-    run = StreamRun(checkpoint=ws.path("stream_upsert_sales-checkpoint"), output=ws.path("stream_upsert_sales-log"))
-    versions = ws.path("stream_upsert_sales-state")
+def stream_upsert_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The sales table kept current by streaming the change feed into a log.
+    Runs given the same folder ``home`` go on where the last one stopped."""
+    home = home or Workspace(spark).path("stream_upsert_sales")
+    run, versions = StreamRun.within(home), f"{home}/state"
     base = _sales(spark, data_dir)
     ss.run_sale_feed(ss.read_feed_stream(spark, table_path(data_dir, "sale_updates")), run)
     ss.compact(spark, base, run, versions)

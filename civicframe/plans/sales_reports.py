@@ -228,8 +228,8 @@ def update_sale_history(sales: DataFrame, changes: DataFrame, store: str) -> Dat
     return validity(spark.read.parquet(path), sales.columns)
 
 
-def sale_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def sale_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Every version of each sale with the time it was valid.  Runs that are
-    given the same ``store`` continue one history."""
+    given the same folder ``home`` continue one history."""
     sales, changes = (read_table(spark, data_dir, t) for t in ("property_sales", "sale_updates"))
-    return update_sale_history(sales, changes, store or Workspace(spark).path("sale-history"))
+    return update_sale_history(sales, changes, home or Workspace(spark).path("sale-history"))

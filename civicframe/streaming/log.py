@@ -16,10 +16,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def read_log(spark: SparkSession, root: str, after: int = -1) -> DataFrame | None:
-    """The finished batches numbered above ``after``; None when there are none.
+def read_log(spark: SparkSession, root: str, after: int = -1, before: float = float("inf")) -> DataFrame | None:
+    """The finished batches numbered between ``after`` and ``before``; None when there are none.
     A batch whose write was cut short is left to its replay."""
-    paths = [path for number, path in finished_folders(spark, root, BATCH).items() if number > after]
+    paths = [path for number, path in finished_folders(spark, root, BATCH).items() if after < number < before]
     return spark.read.option("basePath", root).parquet(*paths) if paths else None
 
 

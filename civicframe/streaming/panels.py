@@ -4,7 +4,7 @@ Aggregations use Spark's streaming state store without a watermark, so a row
 for an old date still updates its group (the state holds one small row per
 group: per date, per location or per continent).  Coverage needs running
 totals that a late pair changes for every later day of its location, so it
-lands raw rows and recomputes only the locations a batch touched."""
+lands raw rows and revises each touched location from its earliest changed day."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicframe.functions.numbers import ratio
 from civicframe.operators import panel
 from civicframe.sources.tables import COVID_DEATHS_SCHEMA, COVID_VACCINATIONS_SCHEMA
-from civicframe.streaming.log import latest_batch_rows, latest_per_key, read_log, write_batch
+from civicframe.streaming.log import BATCH, latest_batch_rows, latest_per_key, read_log, write_batch
 
 
 @dataclass
@@ -27,6 +27,10 @@ class StreamRun:
     checkpoint: str
     output: str
 
+    @classmethod
+    def within(cls, home: str) -> StreamRun:
+        return cls(f"{home}/checkpoint", f"{home}/log")
+
 
 def stream_source(spark: SparkSession, source: str) -> str:
     """The path to give a file stream for ``source``: a folder as it is; a
@@ -139,43 +143,52 @@ def _type_of(name: str):
     raise KeyError(name)
 
 
-LANDING_BUCKETS = 64
-_BUCKET = "bucket"
+_MONTH = "month"
+
+
+def _month(date):
+    return F.year(date) * 12 + F.month(date)
 
 
-def _bucket_of(location) -> "F.Column":
-    return F.pmod(F.xxhash64(location), F.lit(LANDING_BUCKETS)).cast("int")
+def _totals_before(log: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per location of ``changed``, its running total just before ``since``."""
+    old = log.join(changed, F.col("Location") == F.col("location_changed")).where(F.col("Date") < F.col("since"))
+    total = F.max_by("RollingPeopleVaccinated", F.struct("Date", BATCH))
+    return old.groupBy("location_changed").agg(total.alias("before"))
 
 
 def run_vaccination_coverage(deaths: DataFrame, vaccinations: DataFrame, run: StreamRun, landed: str) -> None:
-    """Land both panels' rows and, per batch, recompute coverage for the
-    locations the batch touched from everything landed so far.
+    """Land both panels' rows and, per batch, revise the coverage of the
+    locations it touches from their earliest changed day on.
 
-    Landed rows are filed by a hash bucket of their location, so a batch reads
-    back only the buckets it touched (partition pruning), not the whole
-    history; the touched-bucket list is bounded by the bucket count."""
+    Earlier days keep their logged result, whose last total the revised days
+    build on.  Landed rows are filed by month, so a batch that brings recent days
+    reads and writes only those."""
     spark = deaths.sparkSession
     both = _tagged(deaths, "d").unionByName(_tagged(vaccinations, "v"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(_BUCKET, _bucket_of(F.col("location"))).write.mode("overwrite").partitionBy(_BUCKET).parquet(
-            f"{landed}/batch={batch_id}"
-        )
-        touched = batch.select("location").distinct()
-        buckets = [r[0] for r in touched.select(_bucket_of(F.col("location"))).distinct().collect()]
-        rows = (
-            spark.read.option("basePath", landed)
-            .parquet(landed)
-            .where(F.col(_BUCKET).isin(buckets))
-            .join(touched, "location", "left_semi")
-        )
+        batch.withColumn(_MONTH, _month("date")).write.mode("overwrite").partitionBy(_MONTH).parquet(f"{landed}/batch={batch_id}")
+        changed = batch.groupBy(F.col("location").alias("location_changed")).agg(F.min("date").alias("since"))
+        first = changed.agg(F.min(_month("since"))).first()[0]
+        rows = batch
+        if first is not None:
+            stored = spark.read.option("basePath", landed).parquet(landed).where(F.col(_MONTH) >= first)
+            rows = stored.join(changed, (F.col("location") == F.col("location_changed")) & (F.col("date") >= F.col("since")), "left_semi")
         d = rows.where(F.col(_SIDE) == "d").select(*COVID_DEATHS_SCHEMA.fieldNames())
         v = rows.where(F.col(_SIDE) == "v").select(*COVID_VACCINATIONS_SCHEMA.fieldNames())
-        write_batch(panel.coverage(panel.running_vaccinations(d, v)), run.output, batch_id)
+        running = panel.running_vaccinations(d, v)
+        log = read_log(spark, run.output, before=batch_id)
+        if log is not None:
+            total = running.columns[-1]
+            known = running.join(_totals_before(log, changed), F.col("location") == F.col("location_changed"), "left")
+            summed = F.coalesce(F.col(total) + F.col("before"), total, "before")
+            running = known.withColumn(total, summed).select(*running.columns)
+        write_batch(panel.coverage(running), run.output, batch_id)
 
     _run(both, run, handle, "append")
 
 
 def current_vaccination_coverage(spark: SparkSession, run: StreamRun) -> DataFrame:
     cols = [*panel.COVERAGE_COLUMNS, panel.COVERAGE_PCT]
-    return latest_batch_rows(read_log(spark, run.output), ["Location"], cols)
+    return latest_batch_rows(read_log(spark, run.output), ["Location", "Date"], cols)
