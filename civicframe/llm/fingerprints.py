@@ -7,7 +7,8 @@ its cosine estimates how alike the texts are.
 
 Fingerprints within a Hamming radius are found with permuted block tables: the
 bits are cut into more blocks than may differ, so at least one choice of blocks is
-the same in both.  Each choice is a table; what shares a row of one is compared.
+the same in both.  Each choice is a table; fingerprints that share a row of one are
+compared, and those within the radius are connected.
 
 Null and empty texts, and those without words, have the fingerprint of no votes:
 all zeros.  Repeated rows and keys each give a row.
@@ -24,11 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.graph import labelled, links_inside
+from civicframe.llm.graph import labelled, links_inside, sketched_components
 from civicframe.llm.jaccard import ngrams
 from civicframe.llm.text_arrays import hash_words, mix, text_slices
 from civicframe.llm.tokens import text_runs
-from civicframe.operators.components import connected_components
 from civicframe.session import Workspace
 
 BYTES = 16
@@ -140,9 +140,10 @@ def fingerprint_edits(docs: DataFrame, space: Workspace, *, key: str = "doc_id",
     return done.unionByName(ends.mapInArrow(finish, fields).select(*shown)).withColumnRenamed("key", key)
 
 
-def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id", fingerprint: str = "fingerprint", radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id", fingerprint: str = "fingerprint", radius: int = RADIUS, blocks: int = BLOCKS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per row: the key, ``class_id`` (smallest key connected by near
     fingerprints) and ``n_links``, how many other rows lie within ``radius`` bits.
+    Columns named in ``carry`` follow as they are.
 
     ``fingerprint`` is hexadecimal; ``blocks`` cut it evenly and are more than
     ``radius``.  More blocks make longer table keys, for larger corpora, and more
@@ -150,13 +151,13 @@ def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id
     """
     if not radius < blocks or (2 * BYTES) % blocks:
         raise ValueError("blocks must be more than the radius and divide the fingerprint evenly")
-    rows = prints.select(F.col(key).cast("long").alias("key"), F.col(fingerprint).alias("print")).withColumn("node", F.when(F.col("print").isNotNull(), F.xxhash64("print")))
+    carried = {f"carried_{i}": c for i, c in enumerate(carry)}
+    rows = prints.select(F.col(key).cast("long").alias("key"), F.col(fingerprint).alias("print"), *(F.col(c).alias(n) for n, c in carried.items())).withColumn("node", F.when(F.col("print").isNotNull(), F.xxhash64("print")))
     nodes = space.materialize(rows.filter("node IS NOT NULL").groupBy("node", "print").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")), "prints")
     width = 2 * BYTES // blocks
     tables = [F.concat_ws("-", F.lit(str(i)), *(F.substring("print", b * width + 1, width) for b in chosen)) for i, chosen in enumerate(combinations(range(blocks), blocks - radius))]
     entries = nodes.select("node", F.explode(F.array(*(F.xxhash64(t) for t in tables))).alias("entry"))
-    roots = entries.groupBy("entry").agg(F.min("node").alias("root"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    candidates = connected_components(entries.join(roots, "entry").select("node", "root"), space)
+    candidates = sketched_components(entries, nodes.select("node", F.unhex("print").alias("sketch")), lambda a, b: np.unpackbits(a ^ b, axis=1).sum(axis=1) <= radius, space)
 
     def near(table: pa.Table) -> np.ndarray:
         bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(table["print"].to_pylist())), dtype=np.uint8).reshape(-1, BYTES), axis=1).astype(np.float32)
@@ -165,4 +166,4 @@ def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id
 
     members = candidates.join(nodes.select("node", "copies", "print"), "node")
     counted = space.materialize(links_inside(members, near, "64"), "near")
-    return labelled(rows, nodes, counted, space).withColumnRenamed("key", key)
+    return labelled(rows, nodes, counted, space, carry=tuple(carried)).withColumnsRenamed({"key": key} | carried)

@@ -1,13 +1,14 @@
 """Groups of linked rows: components, and exact links inside them.
 
-Links are never listed in full.  A component is found from a few links per row;
-the links inside it are then counted by comparing blocks of bounded size, and
-only sums and one link per row leave a task.
+Links are never listed in full.  Rows that share an entry of some index are
+compared by a short sketch, and those alike are tied by a few links per row.  The
+links inside each component are then counted by comparing blocks of bounded size,
+and only sums and one link per row leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,77 @@ def spread(similar: np.ndarray) -> np.ndarray:
         label = new
 
 
+def tie(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after joining the groups of ``a[i]`` and ``b[i]``.  A row's label is
+    the first row of its group."""
+    while True:
+        x, y = label[a], label[b]
+        if np.array_equal(x, y):
+            return label
+        least = np.minimum(x, y)
+        np.minimum.at(label, x, least)
+        np.minimum.at(label, y, least)
+        while not np.array_equal(label, label[label]):
+            label = label[label]
+
+
+def tied_rows(group: np.ndarray, sketches: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per row, the first one connected with it by alike rows of its group.
+
+    Rows are ordered by group.  Each is compared with the one after it, then the
+    second after it and so on; rows connected already are not compared again.
+    """
+    label = np.arange(len(group))
+    for distance in range(1, len(group)):
+        first = np.flatnonzero(group[:-distance] == group[distance:])
+        if not len(first):
+            break
+        first = first[label[first] != label[first + distance]]
+        first = first[alike(sketches[first], sketches[first + distance])]
+        label = tie(label, first, first + distance)
+    return label
+
+
+def sketched_components(entries: DataFrame, sketches: DataFrame, alike: Callable[[np.ndarray, np.ndarray], np.ndarray], space: Workspace) -> DataFrame:
+    """Connect nodes that share an entry and are alike by their sketches.
+
+    ``entries`` has ``node`` and ``entry`` (a number); ``sketches`` has ``node`` and
+    ``sketch``, binary of one length.  ``alike`` gets two matrices of bytes and says
+    which rows match.  What merely shares an entry is not connected, so chance
+    meetings don't chain a large corpus into one component.  Entries with more
+    than a block of nodes are compared block by block.  Returns ``node`` and
+    ``component`` of the nodes that have a match.
+    """
+    blocks = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    blocks = blocks.select("entry", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    dealt = entries.join(blocks, "entry").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = dealt.join(sketches.select("node", "sketch"), "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = dealt.select("node", "sketch", F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        node = table["node"].to_numpy()
+        rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(len(node), -1)
+        root = tied_rows(table["group"].to_numpy(), rows, alike)
+        tied = root != np.arange(len(node))
+        return pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[root[tied]])], names=["node", "root"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            group = held["group"].to_numpy()
+            whole = int(np.searchsorted(group, group[-1])) if len(group) else 0  # the last group may go on
+            if whole:
+                yield links(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and held.num_rows:
+            yield links(held)
+
+    ordered = placed.repartition("group").sortWithinPartitions("group")
+    return connected_components(ordered.mapInArrow(run, "node long, root long"), space)
+
+
 def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray], size: str) -> DataFrame:
     """Count every link between members of the same component.
 
@@ -64,19 +136,25 @@ def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray],
     return dealt.repartition("component", "a", "b").groupBy("component", "a", "b").applyInArrow(count, "node long, links long, root long")
 
 
-def labelled(rows: DataFrame, nodes: DataFrame, counted: DataFrame, space: Workspace) -> DataFrame:
+def labelled(rows: DataFrame, nodes: DataFrame, counted: DataFrame, space: Workspace, carry: tuple[str, ...] = ()) -> DataFrame:
     """Give each row (``key``, ``node``) its ``class_id``, the smallest key
-    connected with it, and ``n_links``, how many other rows it links with.
+    connected with it, ``n_links``, how many other rows it links with, and
+    ``leads``, whether it stands for its class: the row with the smallest key, or
+    one without a key if none has one.
 
     ``nodes`` has each node's smallest ``key`` and its ``copies``, which link with
     one another; ``counted`` comes from :func:`links_inside`.  Rows without a node
-    are classes of their own.
+    are classes of their own.  Columns of ``rows`` named in ``carry`` follow.
     """
     links = counted.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(counted.select("node", "root"), space)
     known = nodes.select("node", "key", "copies").join(links, "node", "left").join(components, "node", "left")
     known = known.withColumn("component", F.coalesce("component", "node"))
-    classes = known.groupBy("component").agg(F.min("key").alias("class_id"))
-    known = known.join(classes, "component").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    joined = rows.select("key", "node").join(known, "node", "left")
-    return joined.select("key", F.when(F.col("n_links").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    # a row with a key goes before one without; of equal keys one node leads
+    order = F.struct(F.col("key").isNull(), "key", "node")
+    classes = known.groupBy("component").agg(F.min("key").alias("class_id"), F.min(order)["node"].alias("leader"))
+    known = known.join(classes, "component").select("node", "class_id", F.when(F.col("node") == F.col("leader"), F.struct("key")).alias("lead"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    joined = rows.select("key", "node", *carry).join(known, "node", "left")
+    alone = F.col("n_links").isNull()
+    leads = alone | (F.col("lead").isNotNull() & F.col("key").eqNullSafe(F.col("lead")["key"]))
+    return joined.select("key", F.when(alone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), leads.alias("leads"), *carry)

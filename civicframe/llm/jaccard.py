@@ -6,8 +6,9 @@ Documents that share a prefix of it are candidates.  Matches on long prefixes
 are nearly all true ones but miss many; the matched prefix is shortened one
 value at a time until pairs at the threshold meet in some tree with the target
 recall.  Longer matches are part of shorter ones, so only the last prefix length
-is read.  Whatever a shared prefix connects is then compared exactly, every pair,
-on the whole texts.
+is read.  Candidates whose signatures agree in far fewer values than those of
+similar texts do are dropped.  The others are connected, and within each component
+every pair is compared exactly, on the whole texts.
 
 Texts of one to four words have one n-gram, all their words.  Equal texts always
 link, also those without words; a null text links with nothing.  Rows that
@@ -23,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.graph import labelled, links_inside
+from civicframe.llm.graph import labelled, links_inside, sketched_components
 from civicframe.llm.text_arrays import Words, hash_words, mix, run_hashes, text_slices
-from civicframe.operators.components import connected_components
 from civicframe.session import Workspace
 
 NGRAM = 5
@@ -33,6 +33,9 @@ SIMILARITY = 0.8
 TREES = 16
 LONGEST_PREFIX = 8
 RECALL = 0.995
+#: Candidates stay when their signatures agree in all but so many standard
+#: deviations of what the threshold leads to expect: one pair in millions is lost.
+DEVIATIONS = 5
 
 
 def prefix_length(similarity: float, recall: float = RECALL, trees: int = TREES, longest: int = LONGEST_PREFIX) -> int:
@@ -44,6 +47,11 @@ def prefix_length(similarity: float, recall: float = RECALL, trees: int = TREES,
     return length
 
 
+def least_agreement(similarity: float, values: int) -> int:
+    """How many of ``values`` signature values a pair must share to stay."""
+    return max(1, int(similarity * values - DEVIATIONS * (similarity * (1 - similarity) * values) ** 0.5))
+
+
 def ngrams(words: Words, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
     """Texts and hashes of all word n-grams, ordered by text; a text of fewer
     words has one."""
@@ -70,14 +78,17 @@ def _forest(trees: int, prefix: int) -> Callable:
                 owner, hashes = ngrams(hash_words(data, borders))
                 texts, first = np.unique(owner, return_index=True)
                 prefixes = np.zeros((end - row, trees), dtype=np.uint64)
+                sketches = np.zeros((end - row, trees, prefix), dtype=np.uint8)  # a byte of every value
                 for tree in range(trees):
                     key = np.full(len(texts), tree, dtype=np.uint64)
-                    for factor, shift in factors[tree] if len(texts) else ():
-                        key = mix(key + np.minimum.reduceat((hashes ^ shift) * factor, first))
+                    for i, (factor, shift) in enumerate(factors[tree] if len(texts) else ()):
+                        least = np.minimum.reduceat((hashes ^ shift) * factor, first)
+                        sketches[texts, tree, i] = mix(least) >> np.uint64(56)
+                        key = mix(key + least)
                     prefixes[texts, tree] = key
                 lists = pa.ListArray.from_arrays(np.arange(0, prefixes.size + 1, trees, dtype=np.int32), pa.array(prefixes.reshape(-1).view(np.int64)))
-                columns = [batch.column(0).slice(row, end - row), batch.column(2).slice(row, end - row), pa.array(np.bincount(owner, minlength=end - row)), lists]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "ngrams", "prefixes"])
+                columns = [batch.column(0).slice(row, end - row), batch.column(2).slice(row, end - row), pa.array(np.bincount(owner, minlength=end - row)), lists, pa.array([s.tobytes() for s in sketches], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "ngrams", "prefixes", "sketch"])
 
     return run
 
@@ -117,20 +128,30 @@ def alike(table: pa.Table, similarity: float, column: str = "text") -> np.ndarra
 def near_duplicates(docs: DataFrame, space: Workspace, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: the key, ``class_id`` (smallest key among all rows
     connected by links, the row's own included) and ``n_links``, the number of
-    other rows at least that similar."""
+    other rows at least that similar.  ``leads`` is true for the row that stands
+    for its class; ``content`` is the text's hash."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
     prefix = prefix_length(similarity)
-    signed = space.materialize(rows.mapInArrow(_forest(TREES, prefix), "key long, node long, ngrams long, prefixes array<long>"), "signatures")
-    nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.max("ngrams").alias("ngrams"), F.first("prefixes").alias("prefixes"))
+    signed = space.materialize(rows.mapInArrow(_forest(TREES, prefix), "key long, node long, ngrams long, prefixes array<long>, sketch binary"), "signatures")
+    nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.max("ngrams").alias("ngrams"), F.first("prefixes").alias("prefixes"), F.first("sketch").alias("sketch"))
     nodes = space.materialize(nodes, "texts")
 
-    leaves = nodes.filter("ngrams > 0").select("node", F.explode("prefixes").alias("prefix"))
-    roots = leaves.groupBy("prefix").agg(F.min("node").alias("root"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    candidates = connected_components(leaves.join(roots, "prefix").select("node", "root"), space)
+    leaves = nodes.filter("ngrams > 0").select("node", F.explode("prefixes").alias("entry"))
+    least = least_agreement(similarity, TREES * prefix)
+    candidates = sketched_components(leaves, nodes, lambda a, b: (a == b).sum(axis=1) >= least, space)
 
     # the text of each candidate, from the row with its smallest key
     wanted = candidates.join(nodes.select("node", "copies", F.coalesce("key", F.lit(0)).alias("at")), "node")
     texts = rows.select("node", F.coalesce("key", F.lit(0)).alias("at"), "text")
     members = wanted.join(texts, ["node", "at"]).select("component", "node", "copies", "text")
     counted = space.materialize(links_inside(members, lambda table: alike(table, similarity), "octet_length(text)"), "counted")
-    return labelled(signed, nodes, counted, space).withColumnRenamed("key", key)
+    return labelled(signed.withColumn("content", F.col("node")), nodes, counted, space, carry=("content",)).withColumnRenamed("key", key)
+
+
+def first_of_each(docs: DataFrame, space: Workspace, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class the one with the
+    smallest key stays.  Rows without a text all stay.  Rows that repeat both key
+    and text are one document and stay or go together."""
+    found = near_duplicates(docs, space, key=key, text=text, similarity=similarity)
+    gone = found.filter(~F.col("leads")).select(F.col(key).alias("gone_key"), F.col("content").alias("gone_content"))
+    return docs.join(gone, F.col(key).eqNullSafe(F.col("gone_key")) & (F.xxhash64(text) == F.col("gone_content")), "left_anti")

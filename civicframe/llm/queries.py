@@ -47,7 +47,7 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its class of near duplicates (word 5-grams with a Jaccard
     similarity of 0.8 or more) and how many documents it is that close to."""
-    return jaccard.near_duplicates(read(spark, folder, "documents"), Workspace(spark))
+    return jaccard.near_duplicates(read(spark, folder, "documents"), Workspace(spark)).select("doc_id", "class_id", "n_links")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +72,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     the other documents whose fingerprint differs in three bits at most."""
     space = Workspace(spark)
     prints = fingerprints.fingerprint_edits(read(spark, folder, "documents"), space)
-    near = fingerprints.near_fingerprints(prints, space).select("doc_id", F.col("n_links").alias("n_near"))
-    return prints.join(near, "doc_id")
+    others = tuple(c for c in prints.columns if c != "doc_id")
+    near = fingerprints.near_fingerprints(prints, space, carry=others)
+    return near.select("doc_id", *others, F.col("n_links").alias("n_near"))
 
 
 def stored_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from civicframe.llm.fingerprints import fingerprint_edits, fingerprints, likeness, near_fingerprints
+from civicframe.llm.queries import document_fingerprints
 from civicframe.session import Workspace
 
 
@@ -52,3 +53,10 @@ def test_block_tables_find_all_within_the_radius(spark):
     out = {r["doc_id"]: r["n_links"] for r in near_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint string"), Workspace(spark), radius=6, blocks=8).collect()}
     distance = (prints[:, None] != prints[None]).sum(axis=2)
     assert out == {i: int(n) - 1 for i, n in enumerate((distance <= 6).sum(axis=1))} | {9999: 0}
+
+
+def test_fingerprints_of_repeated_and_missing_ids(spark, scratch):
+    rows = [(1, "same text here"), (1, "same text here"), (1, "other words"), (None, "same text here"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    out = document_fingerprints(spark, scratch).collect()
+    assert sorted((str(r["doc_id"]), r["n_chars"], r["n_near"]) for r in out) == [("1", 11, 0), ("1", 14, 2), ("1", 14, 2), ("None", 0, 0), ("None", 14, 2)]

@@ -7,7 +7,7 @@ import pytest
 from civicframe.llm import graph
 from civicframe.llm.embeddings import near_duplicate_vectors
 from civicframe.operators.components import connected_components
-from civicframe.llm.jaccard import near_duplicates, prefix_length
+from civicframe.llm.jaccard import first_of_each, near_duplicates, prefix_length
 from civicframe.session import Workspace
 
 
@@ -58,6 +58,29 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, block_rows):
     assert near_duplicates(docs.limit(0), Workspace(spark)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(4, text), (2, text), (None, text + " more"), (2, "another text with the same id"), (None, "one"), (None, "one"), (None, "two"), (None, None), (1, None), (9, "")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, content int")
+    out = first_of_each(docs, Workspace(spark))
+    assert out.columns == docs.columns
+    kept = [(2, text), (2, "another text with the same id"), (None, "one"), (None, "one"), (None, "two"), (None, None), (1, None), (9, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in out.collect()), key=str) == sorted(kept, key=str)
+
+
+@pytest.mark.parametrize("block_rows", [3, 1500])
+def test_only_alike_rows_of_an_entry_are_connected(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(graph, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(4)
+    values = rng.integers(0, 60, 200)
+    entries = [(i, int(e)) for i in range(200) for e in {i % 7, 7 + i % 11}]
+    sketches = spark.createDataFrame([(i, bytes([v, 0])) for i, v in enumerate(values.tolist())], "node long, sketch binary")
+    found = graph.sketched_components(spark.createDataFrame(entries, "node long, entry long"), sketches, lambda a, b: (a == b).all(axis=1), Workspace(spark))
+    linked = [(a, b) for b in range(200) for a in range(b) if values[a] == values[b] and (a % 7 == b % 7 or a % 11 == b % 11)]
+    classes = {key: smallest for key, smallest, links in expected(range(200), linked) if links}
+    assert {r["node"]: r["component"] for r in found.collect()} == classes
+
+
 def test_prefix_length_meets_the_recall():
     for similarity in (0.5, 0.8, 0.95):
         length = prefix_length(similarity, 0.99, 16, 8)
