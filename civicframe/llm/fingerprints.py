@@ -6,9 +6,11 @@ fingerprints differ grows with the angle between their texts' 5-gram counts, so
 its cosine estimates how alike the texts are.
 
 Fingerprints within a Hamming radius are found with permuted block tables: the
-bits are cut into more blocks than may differ, so at least one choice of blocks is
-the same in both.  Each choice is a table; fingerprints that share a row of one are
-compared, and those within the radius are connected.
+bits are permuted and cut into blocks, and each block is the key of a table.
+Fingerprints that share a row of a table are compared, and those within the radius
+are connected.  Near copies differ in some twenty bits, so blocks are as short as
+the number of fingerprints allows, and there are as many tables as pairs at the
+very radius need to meet with the wanted recall.
 
 Null and empty texts, and those without words, have the fingerprint of no votes:
 all zeros.  Repeated rows and keys each give a row.
@@ -16,7 +18,8 @@ all zeros.  Repeated rows and keys each give a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -25,15 +28,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.graph import labelled, links_inside, sketched_components
-from civicframe.llm.jaccard import ngrams
+from civicframe.llm.graph import labelled, links_inside, tie
+from civicframe.llm.jaccard import SIMILARITY, ngrams
 from civicframe.llm.text_arrays import hash_words, mix, text_slices
 from civicframe.llm.tokens import text_runs
+from civicframe.operators.components import connected_components
 from civicframe.session import Workspace
 
 BYTES = 16
-RADIUS = 3
-BLOCKS = 4
+RECALL = 0.99
+#: About so many fingerprints share a row of a table; twice as many are split.
+ROW_PRINTS = 8192
 _TEXTS_AT_ONCE = 256
 _VOTES = 2.0 * ((np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1) - 1
 
@@ -61,6 +66,40 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differing == 0, 1.0, np.maximum(0.0, np.cos(np.pi * differing / (8 * BYTES))))
 
 
+def radius_of(similarity: float) -> int:
+    """In how many bits texts may differ whose sets of 5-grams have that Jaccard
+    similarity: two standard deviations more than such texts do on average."""
+    share = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    return math.ceil(8 * BYTES * share + 2 * math.sqrt(8 * BYTES * share * (1 - share)))
+
+
+RADIUS = radius_of(SIMILARITY)
+
+
+def block_tables(radius: int, blocks: int) -> list[np.ndarray]:
+    """The key bits of tables that miss no pair: every choice of so many even
+    blocks as stay the same when each differing bit falls into another one."""
+    if not radius < blocks or (8 * BYTES) % blocks:
+        raise ValueError("blocks must be more than the radius and divide the fingerprint evenly")
+    cut = np.arange(8 * BYTES).reshape(blocks, -1)
+    return [cut[list(chosen)].reshape(-1) for chosen in combinations(range(blocks), blocks - radius)]
+
+
+def permuted_tables(radius: int, prints: int, recall: float = RECALL) -> list[np.ndarray]:
+    """The key bits of tables for so many fingerprints, in one of which a pair that
+    differs in ``radius`` bits meets with the wanted probability."""
+    width = math.ceil(math.log2(max(1, prints / ROW_PRINTS)))
+    if not width:
+        return [np.arange(0)]
+    meet = math.comb(8 * BYTES - radius, width) / math.comb(8 * BYTES, width)
+    wanted = math.ceil(math.log(1 - recall) / math.log(1 - meet))
+    rng, tables = np.random.default_rng(7), []
+    while len(tables) < wanted:
+        order = rng.permutation(8 * BYTES)
+        tables += [order[i : i + width] for i in range(0, 8 * BYTES - width + 1, width)]
+    return tables[:wanted]
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in rows], pa.binary())
 
@@ -140,30 +179,72 @@ def fingerprint_edits(docs: DataFrame, space: Workspace, *, key: str = "doc_id",
     return done.unionByName(ends.mapInArrow(finish, fields).select(*shown)).withColumnRenamed("key", key)
 
 
-def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id", fingerprint: str = "fingerprint", radius: int = RADIUS, blocks: int = BLOCKS, carry: tuple[str, ...] = ()) -> DataFrame:
+def _entries(tables: list[np.ndarray]) -> Callable:
+    """Rows (entry, node, bits), one for each table."""
+    factors = np.random.default_rng(8).integers(0, 2**63, 8 * BYTES, dtype=np.uint64) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.unpackbits(_rows(batch.column(1)), axis=1)
+            for number, chosen in enumerate(tables):
+                entry = mix(bits[:, chosen].astype(np.uint64) @ factors[chosen] + np.uint64(number))
+                yield pa.RecordBatch.from_arrays([pa.array(entry.view(np.int64)), *batch.columns], names=["entry", "node", "bits"])
+
+    return run
+
+
+def _rows(prints: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(prints.to_pylist()), dtype=np.uint8).reshape(-1, BYTES)
+
+
+def _signs(prints: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Bits as 1 and -1: the product of two rows is 128 less twice their distance."""
+    return 2 * np.unpackbits(_rows(prints), axis=1).astype(np.float32) - 1
+
+
+def _linked(nodes: DataFrame, tables: list[np.ndarray], radius: int, space: Workspace) -> DataFrame:
+    """Links (node, root) that connect the fingerprints within the radius which
+    share a row of a table.  Very common rows are compared part by part."""
+    entries = nodes.select("node", "bits").mapInArrow(_entries(tables), "entry long, node long, bits binary")
+    common = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 2 * ROW_PRINTS)
+    common = space.materialize(common.select("entry", F.ceil(F.col("n") / ROW_PRINTS).cast("int").alias("parts")), "common")
+    dealt = entries.join(common, "entry", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = dealt.select(F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "bits")
+    least = 8 * BYTES - 2 * radius
+
+    def links(table: pa.Table) -> pa.Table:
+        signs, node = _signs(table["bits"]), table["node"].to_numpy()
+        label = np.arange(len(node))
+        for first in range(0, len(node), _TEXTS_AT_ONCE):
+            a, b = np.nonzero(signs[first : first + _TEXTS_AT_ONCE] @ signs[first:].T >= least)
+            apart = label[a + first] != label[b + first]
+            label = tie(label, a[apart] + first, b[apart] + first)
+        tied = label != np.arange(len(node))
+        return pa.table({"node": node[tied], "root": node[label[tied]]})
+
+    return placed.groupBy("group").applyInArrow(links, "node long, root long")
+
+
+def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id", fingerprint: str = "fingerprint", radius: int = RADIUS, blocks: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per row: the key, ``class_id`` (smallest key connected by near
     fingerprints) and ``n_links``, how many other rows lie within ``radius`` bits.
     Columns named in ``carry`` follow as they are.
 
-    ``fingerprint`` is hexadecimal; ``blocks`` cut it evenly and are more than
-    ``radius``.  More blocks make longer table keys, for larger corpora, and more
-    tables.
+    ``fingerprint`` is hexadecimal.  For a small radius ``blocks`` may be given: the
+    fingerprint is cut into so many, more than ``radius``, and no pair is missed.
     """
-    if not radius < blocks or (2 * BYTES) % blocks:
-        raise ValueError("blocks must be more than the radius and divide the fingerprint evenly")
     carried = {f"carried_{i}": c for i, c in enumerate(carry)}
     rows = prints.select(F.col(key).cast("long").alias("key"), F.col(fingerprint).alias("print"), *(F.col(c).alias(n) for n, c in carried.items())).withColumn("node", F.when(F.col("print").isNotNull(), F.xxhash64("print")))
-    nodes = space.materialize(rows.filter("node IS NOT NULL").groupBy("node", "print").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")), "prints")
-    width = 2 * BYTES // blocks
-    tables = [F.concat_ws("-", F.lit(str(i)), *(F.substring("print", b * width + 1, width) for b in chosen)) for i, chosen in enumerate(combinations(range(blocks), blocks - radius))]
-    entries = nodes.select("node", F.explode(F.array(*(F.xxhash64(t) for t in tables))).alias("entry"))
-    candidates = sketched_components(entries, nodes.select("node", F.unhex("print").alias("sketch")), lambda a, b: np.unpackbits(a ^ b, axis=1).sum(axis=1) <= radius, space)
+    nodes = rows.filter("node IS NOT NULL").groupBy("node", "print").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"))
+    nodes = space.materialize(nodes.select("node", F.unhex("print").alias("bits"), "key", "copies"), "prints")
+    tables = block_tables(radius, blocks) if blocks else permuted_tables(radius, nodes.count())
+    candidates = connected_components(_linked(nodes, tables, radius, space), space)
 
     def near(table: pa.Table) -> np.ndarray:
-        bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(table["print"].to_pylist())), dtype=np.uint8).reshape(-1, BYTES), axis=1).astype(np.float32)
-        ones = bits.sum(axis=1)
-        return ones[:, None] + ones[None, :] - 2 * (bits @ bits.T) <= radius
+        signs = _signs(table["bits"])
+        return signs @ signs.T >= 8 * BYTES - 2 * radius
 
-    members = candidates.join(nodes.select("node", "copies", "print"), "node")
+    members = candidates.join(nodes.select("node", "copies", "bits"), "node")
     counted = space.materialize(links_inside(members, near, "64"), "near")
     return labelled(rows, nodes, counted, space, carry=tuple(carried)).withColumnsRenamed({"key": key} | carried)

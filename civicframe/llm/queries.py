@@ -69,7 +69,8 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint all documents and an edited form of each; ``n_near`` counts
-    the other documents whose fingerprint differs in three bits at most."""
+    the other documents whose fingerprint is as near as those of texts with a
+    Jaccard similarity of 0.8."""
     space = Workspace(spark)
     prints = fingerprints.fingerprint_edits(read(spark, folder, "documents"), space)
     others = tuple(c for c in prints.columns if c != "doc_id")

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from civicframe.llm import fingerprints as module
 from civicframe.llm.fingerprints import fingerprint_edits, fingerprints, likeness, near_fingerprints
 from civicframe.llm.queries import document_fingerprints
 from civicframe.session import Workspace
@@ -55,6 +56,24 @@ def test_block_tables_find_all_within_the_radius(spark):
     assert out == {i: int(n) - 1 for i, n in enumerate((distance <= 6).sum(axis=1))} | {9999: 0}
 
 
+def test_near_copies_are_found(spark, monkeypatch):
+    monkeypatch.setattr(module, "ROW_PRINTS", 10)  # several tables, some rows in parts
+    rng = random.Random(4)
+    texts = []
+    for _ in range(300):
+        words = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        edited = list(words)
+        for at in (20, 90, 160):  # 15 of 196 5-grams change: a similarity of 0.86
+            edited[at] = "changed"
+        texts += [" ".join(words), " ".join(edited)]
+    prints = fingerprints(pa.array(texts))
+    rows = [(i, p.tobytes().hex()) for i, p in enumerate(prints)]
+    out = {r["doc_id"]: r for r in near_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint string"), Workspace(spark)).collect()}
+    assert len(module.permuted_tables(module.RADIUS, len(rows))) > 1
+    assert sum(out[i]["class_id"] == out[i + 1]["class_id"] == i for i in range(0, 600, 2)) >= 0.97 * 300
+    assert sum(r["n_links"] for r in out.values()) <= 600
+
+
 def test_fingerprints_of_repeated_and_missing_ids(spark, scratch):
     rows = [(1, "same text here"), (1, "same text here"), (1, "other words"), (None, "same text here"), (None, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
