@@ -103,3 +103,20 @@ def test_vectors_against_all_pairs(spark, monkeypatch, block_rows):
     out = sorted((r["vec_id"], r["class_id"], r["n_links"]) for r in near_duplicate_vectors(table, Workspace(spark)).collect())
     assert out == expected([r[0] for r in rows], linked)
     assert near_duplicate_vectors(table.limit(0), Workspace(spark)).count() == 0
+
+
+def test_passes_follow_from_what_vectors_have_in_common(spark):
+    rng = np.random.default_rng(6)
+
+    def units(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    common = np.eye(64)[0]
+    one = units(0.7**0.5 * common + 0.3**0.5 * units(rng.standard_normal((6000, 64))))
+    aside = rng.standard_normal((500, 64))
+    aside = units(aside - (aside * one[:500]).sum(axis=1, keepdims=True) * one[:500])
+    two = 0.955 * one[:500] + (1 - 0.955**2) ** 0.5 * aside
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([one, two]))], "vec_id long, embedding array<double>")
+    out = {r["vec_id"]: r["class_id"] for r in near_duplicate_vectors(table, Workspace(spark), passes=4, window=16).collect()}
+    assert len(out) == 6500
+    assert sum(out[i] == out[6000 + i] for i in range(500)) >= 0.93 * 500
