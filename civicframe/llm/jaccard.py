@@ -1,12 +1,10 @@
 """Join documents whose sets of word 5-grams have a Jaccard similarity of at
-least 0.8, with a MinHash LSH forest.
-
-Each tree of the forest orders documents by a MinHash signature of its own.
-Documents that share a prefix of it are candidates.  Matches on long prefixes
-are nearly all true ones but miss many; the matched prefix is shortened one
-value at a time until pairs at the threshold meet in some tree with the target
-recall.  Longer matches are part of shorter ones, so only the last prefix length
-is read.  Candidates whose signatures agree in far fewer values than those of
+least 0.8, with MinHash LSH banding.
+
+Each document has several MinHash signatures of a few values.  Documents that share
+a whole signature are candidates.  Its length is the longest with which pairs at the
+threshold meet in one of the signatures with the target recall.
+Candidates whose signatures agree in far fewer values than those of
 similar texts do are dropped.  The others are connected, and within each component
 every pair is compared exactly, on the whole texts.
 
