@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicframe.llm import bpe, embeddings, fingerprints, id_store, jaccard, packing, quality, secrets, substrings
+from civicframe.llm import bpe, centroids, decontamination, embeddings, fingerprints, id_store, jaccard, packing, periodic_runs, quality, secrets, substrings
 from civicframe.llm.tokens import tokenizer_file
 from civicframe.session import Workspace
 
@@ -98,3 +98,40 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, read(spark, folder, "labels"), usable=~held_out())
     scores = quality.score(docs, model)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEPT_SCORE).cast("int").alias("predicted"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document, the passages that repeat themselves: how many there are, the
+    longest one, and digests of all of them and of the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs, carry=("doc_id",))
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length AS size, r.start, r.period)))")
+    line = "concat_ws(',', r.start, r.length, r.period) || '\n'"
+    rows = found.withColumn("longest", longest)
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.size")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.size div longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(f"array_join(transform(runs, r -> {line}), '')").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words lie in passages of the benchmark, and of
+    how many items; the digest lets a reader compare lists of items."""
+    found = decontamination.find_benchmark_text(read(spark, folder, "documents"), read(spark, folder, "benchmark"), Workspace(spark), carry=("doc_id",))
+    items = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest", "longest_at")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding and how well the clusters fit; a digest names
+    each centroid."""
+    vectors, clusters = centroids.cluster(read(spark, folder, "embeddings"), Workspace(spark))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    total = F.sum("inertia").over(Window.partitionBy())  # one row per cluster
+    facts = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"), digest.alias("centroid_sha256"))
+    return vectors.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

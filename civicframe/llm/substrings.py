@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicframe.llm.text_arrays import Words, hash_words, mix, run_hashes, text_slices
+from civicframe.llm.text_arrays import Words, hash_words, joined_words, mix, run_hashes, text_slices
 from civicframe.session import Workspace
 
 WINDOW = 20
@@ -95,20 +95,6 @@ def _second_level(window: int) -> Callable:
     return run
 
 
-def _kept_words(words: Words, borders: np.ndarray, keep: np.ndarray) -> pa.Array:
-    """Per text, its kept words joined by one space."""
-    starts, ends, owner = words.starts[keep], words.ends[keep], words.text[keep]
-    data = np.append(words.data, np.uint8(0x20))
-    more = np.append(owner[1:] == owner[:-1], False)[: len(owner)]  # another kept word follows in the text
-    data[ends[more]] = 0x20
-    change = np.zeros(len(data) + 1, dtype=np.int8)
-    change[starts] += 1
-    np.subtract.at(change, ends + more, 1)
-    taken = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
-    offsets = np.concatenate([[0], np.cumsum(taken)])[borders].astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(offsets), pa.py_buffer(data[taken])).cast(pa.string())
-
-
 def _removal(window: int, carried: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +116,7 @@ def _removal(window: int, carried: list[str]) -> Callable:
                 total = np.diff(words.first)
                 kept = np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, end - row), pa.array(total), pa.array(total - kept), _kept_words(words, borders, keep), *(batch.column(c).slice(row, end - row) for c in carried)],
+                    [batch.column(0).slice(row, end - row), pa.array(total), pa.array(total - kept), joined_words(words, borders, keep), *(batch.column(c).slice(row, end - row) for c in carried)],
                     names=["key", "n_words", "n_removed", "kept", *carried],
                 )
 

@@ -95,12 +95,14 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def hash_words(data: np.ndarray, borders: np.ndarray) -> Words:
-    """Find and hash the words of the texts that ``borders`` cuts ``data`` into."""
+def hash_words(data: np.ndarray, borders: np.ndarray, separates: np.ndarray | None = None) -> Words:
+    """Find and hash the words of the texts that ``borders`` cuts ``data`` into.
+    ``separates`` says of each byte value whether it stands between words
+    (default: the bytes of ``SPACE_BYTES``)."""
     n = len(data)
     inside = np.empty(n + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    np.logical_not(_space_table()[data], out=inside[1:-1])
+    np.logical_not((_space_table() if separates is None else separates)[data], out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     cuts = borders[1:-1][(borders[1:-1] > 0) & (borders[1:-1] < n)]
@@ -114,6 +116,20 @@ def hash_words(data: np.ndarray, borders: np.ndarray) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, borders))
 
 
+def joined_words(words: Words, borders: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """Per text, its kept words joined by one space."""
+    starts, ends, owner = words.starts[keep], words.ends[keep], words.text[keep]
+    data = np.append(words.data, np.uint8(0x20))
+    more = np.append(owner[1:] == owner[:-1], False)[: len(owner)]  # another kept word follows in the text
+    data[ends[more]] = 0x20
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    change[starts] += 1
+    change[ends + more] -= 1
+    taken = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+    offsets = np.concatenate([[0], np.cumsum(taken)])[borders].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(offsets), pa.py_buffer(data[taken])).cast(pa.string())
+
+
 def double_runs(runs: np.ndarray, length: int, distance: int | None = None) -> np.ndarray:
     """From the hashes of runs of ``length`` words at each word, those of the
     runs made of one such run and another that starts ``distance`` words on
