@@ -17,6 +17,7 @@ from civicframe.functions import text as tx
 from civicframe.functions.numbers import to_plain_date
 from civicframe.operators.ranking import exact_group_median, rank_within_groups
 from civicframe.operators.skew import DEFAULT_MIN_HOT_ROWS, ROWS_COLUMN, attach_by_key
+from civicframe.operators.table_changes import update_from_join, update_set
 from civicframe.session import Workspace
 
 YES_NO_CODES = {"Y": "Yes", "N": "No"}
@@ -36,19 +37,8 @@ def fill_from_peers(df: DataFrame, key: str, column: str, *, min_hot_rows: int =
     """Fill a NULL ``column`` with the smallest non-NULL value (binary order)
     among the rows of the same ``key``; NULL keys and keys without a donor
     stay NULL.  Idempotent."""
-    donor = "_donor"
-    stats = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(column).alias(donor), F.count(F.when(F.col(column).isNull(), 1)).alias(ROWS_COLUMN))
-        .where(F.col(donor).isNotNull() & (F.col(ROWS_COLUMN) > 0))
-    )
-    complete = df.where(F.col(column).isNotNull())
-    missing = df.where(F.col(column).isNull())
-    filled = attach_by_key(missing, stats, [key], min_hot_rows=min_hot_rows).withColumn(
-        column, F.coalesce(F.col(column), F.col(donor))
-    )
-    return complete.unionByName(filled.select(*df.columns))
+    donors = df.where(F.col(key).isNotNull() & F.col(column).isNotNull()).select(key, F.col(column).alias("donor"))
+    return update_from_join(df, donors, [key], {column: F.col("src_donor")}, only=F.col(column).isNull(), min_hot_rows=min_hot_rows)
 
 
 def value_conflicts(df: DataFrame, key: str, column: str) -> DataFrame:
@@ -79,8 +69,11 @@ def split_right(df: DataFrame, column: str, into: tuple[str, ...], separators: s
 
 
 def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str] = YES_NO_CODES, out: str | None = None) -> DataFrame:
-    """Replace codes by words (case and trailing spaces ignored); other values pass."""
-    return df.withColumn(out or column, tx.recode(column, mapping))
+    """Replace codes by words (case and trailing spaces ignored); other values pass.
+    With ``out`` the words go to a new column and ``column`` stays."""
+    if out is None:
+        return update_set(df, {column: tx.recode(column, mapping)}, where=rows_matching_codes(column, list(mapping)))
+    return df.withColumn(out, tx.recode(column, mapping))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -100,22 +93,14 @@ def deduplicate(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
 
 def find_duplicates(df: DataFrame, keys: list[str], order_by: str, ws: Workspace, out: str = "row_num") -> DataFrame:
     """Rows that ``deduplicate`` would drop, with their 1-based position in
-    their group by ascending ``order_by`` (2, 3, ...).  Positions come from an
-    exact distributed ranking, not from a window over each group."""
-    narrow = df.select(*keys, order_by)
-    # Only groups with more than one row can hold duplicates; rank just those.
-    repeated = (
-        narrow.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
-        .where(F.col(ROWS_COLUMN) > 1)
-        .withColumn("_repeated", F.lit(True))
-    )
-    candidates = (
-        attach_by_key(narrow, repeated, keys, null_safe=True).where(F.col("_repeated").isNotNull()).drop("_repeated")
-    )
-    ranked = rank_within_groups(candidates, keys, [F.col(order_by).asc()], ws, out=out)
-    drops = ranked.where(F.col(out) > 1).select(order_by, out)
-    return df.join(drops, order_by).select(*df.columns, out)
+    their group by ascending ``order_by`` (2, 3, ...).  Only the rows of groups with
+    more than one row are ranked.  Positions come from an exact distributed ranking,
+    not from a window over each group."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS_COLUMN)).where(F.col(ROWS_COLUMN) > 1)
+    repeated = repeated.withColumn("_repeated", F.lit(True))
+    candidates = attach_by_key(df, repeated, keys, null_safe=True).where(F.col("_repeated").isNotNull())
+    ranked = rank_within_groups(candidates.select(*df.columns), keys, [F.col(order_by).asc()], ws, out=out)
+    return ranked.where(F.col(out) > 1).select(*df.columns, out)
 
 
 def squeeze_spaces(df: DataFrame, columns: list[str], passes: int | None = 2) -> DataFrame:

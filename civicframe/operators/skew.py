@@ -3,21 +3,21 @@
 A group statistic (a parcel's median acreage, a land use's mean room count)
 is one row per key and must be attached back to the rows of its key.  A plain
 shuffle join sends every row of a key to one task, so a key holding a third of
-the table would hold a third of the work.  ``attach_by_key`` splits the keys:
-
-* hot keys - the ``MOST_HOT_KEYS`` heaviest of those with at least
-  ``min_hot_rows`` rows - are broadcast and joined on the map side, so their rows
-  stay spread over all input tasks;
-* every other key is joined by the usual shuffle join.  It has fewer than
-  ``min_hot_rows`` rows or, since that many keys are heavier, at most one in
-  ``MOST_HOT_KEYS`` of all rows.
+the table would hold a third of the work.  ``attach_by_key`` deals the rows of such
+a key over several parts and gives each part its own copy of the statistic, in one
+join and one pass over the rows.
+
+Only the hot keys' names and numbers of parts are broadcast: the ``MOST_HOT_KEYS``
+heaviest of those with at least ``min_hot_rows`` rows.  Any other key has fewer rows
+than that or, since that many keys are heavier, at most one in ``MOST_HOT_KEYS`` of
+all rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_COLUMN = "_rows"
@@ -32,16 +32,9 @@ def hot_keys(
     rows_column: str = ROWS_COLUMN,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
-    """The hot keys of a per-key count table."""
-    heavy = counts.where(F.col(rows_column) >= F.lit(min_hot_rows))
-    return heavy.orderBy(F.col(rows_column).desc()).limit(MOST_HOT_KEYS).select(*keys)
-
-
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str], renamed: list[str], null_safe: bool) -> Column:
-    conds = [
-        (left[k].eqNullSafe(right[r]) if null_safe else left[k] == right[r]) for k, r in zip(keys, renamed, strict=True)
-    ]
-    return reduce(lambda a, b: a & b, conds)
+    """The hot keys of a per-key count table, with their counts."""
+    heavy = counts.where(F.col(rows_column) >= F.lit(min_hot_rows)).select(*keys, rows_column)
+    return heavy.orderBy(F.col(rows_column).desc()).limit(MOST_HOT_KEYS)
 
 
 def attach_by_key(
@@ -56,29 +49,26 @@ def attach_by_key(
     """Left-join ``stats`` (one row per key, plus a ``rows_column`` count of the
     key's rows) onto ``rows``.  Every row is kept exactly once; rows whose key
     has no statistic get NULLs.  With ``null_safe`` a NULL key matches a NULL
-    key, otherwise it matches nothing."""
-    value_cols = [c for c in stats.columns if c not in keys and c != rows_column]
-    renamed = [f"_key{i}" for i in range(len(keys))]
-    flag = "_hot"
+    key, otherwise it matches nothing.
 
-    hot = hot_keys(stats, keys, rows_column=rows_column, min_hot_rows=min_hot_rows)
-    hot_stats = (
-        stats.join(hot, keys, "left_semi") if not null_safe else _semi_null_safe(stats, hot, keys)
-    ).select(*[F.col(k).alias(r) for k, r in zip(keys, renamed, strict=True)], *value_cols, F.lit(True).alias(flag))
-    hot_stats = F.broadcast(hot_stats)
-
-    tagged = rows.join(hot_stats, _key_match(rows, hot_stats, keys, renamed, null_safe), "left").drop(*renamed)
-    hot_rows = tagged.where(F.col(flag).isNotNull()).drop(flag)
+    A hot key's rows are dealt by a hash of their values, so a task that runs again
+    deals them alike; rows equal in every column stay together."""
+    value_cols = [c for c in stats.columns if c not in keys and c != rows_column]
+    parts = F.floor(F.col(rows_column) / F.lit(min_hot_rows)).cast("int") + F.lit(1)
 
-    cold_stats = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed, strict=True)], *value_cols)
-    cold_input = tagged.where(F.col(flag).isNull()).drop(flag, *value_cols)
-    cold_rows = cold_input.join(cold_stats, _key_match(cold_input, cold_stats, keys, renamed, null_safe), "left").drop(
-        *renamed
-    )
-    return hot_rows.unionByName(cold_rows)
+    def keyed(table: DataFrame, prefix: str, *values: str) -> DataFrame:
+        return table.select(*[F.col(k).alias(f"{prefix}{i}") for i, k in enumerate(keys)], *values)
 
+    def match(left: DataFrame, right: DataFrame, prefix: str):
+        pairs = [(left[k], right[f"{prefix}{i}"]) for i, k in enumerate(keys)]
+        return reduce(lambda a, b: a & b, [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs])
 
-def _semi_null_safe(stats: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = [f"_hk{i}" for i in range(len(keys))]
-    h = hot.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed, strict=True)])
-    return stats.join(F.broadcast(h), _key_match(stats, h, keys, renamed, True), "left_semi")
+    hot = hot_keys(stats, keys, rows_column=rows_column, min_hot_rows=min_hot_rows)
+    hot = F.broadcast(keyed(hot.withColumn("_parts", parts), "_hot", "_parts"))
+    hashed = [f.name for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]
+    part = F.when(F.col("_parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*hashed), F.col("_parts"))).cast("int")
+    dealt = rows.join(hot, match(rows, hot, "_hot"), "left").select(*rows.columns, part.alias("_part"))
+
+    copies = keyed(stats.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1))), "_key", "_copy", *value_cols)
+    joined = dealt.join(copies, match(dealt, copies, "_key") & (dealt["_part"] == copies["_copy"]), "left")
+    return joined.select(*rows.columns, *value_cols)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicframe.operators.skew import DEFAULT_MIN_HOT_ROWS, ROWS_COLUMN, attach_by_key
+
 
 def _require(df: DataFrame, names: list[str]) -> None:
     missing = [n for n in names if n not in df.columns]
@@ -41,28 +43,38 @@ def update_from_join(
     assignments: Mapping[str, Column],
     where: Column | None = None,
     source_order: list[Column] | None = None,
+    *,
+    only: Column | None = None,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """``UPDATE t SET ... FROM t JOIN s ON keys WHERE p``.
 
     ``source`` is first reduced to one row per key (the smallest by the
     ``source_order`` expressions, else by its own columns), so a key matched twice cannot
     multiply rows; unmatched rows and rows failing ``where`` are unchanged.
-    ``assignments`` may use the source's columns, prefixed ``src_``."""
+    ``assignments`` and ``where`` may use the source's columns, prefixed ``src_``.
+
+    ``only``, a condition on the table's own columns, also limits the update; rows
+    that fail it skip the join.  A key with many rows to update is split over
+    several tasks."""
     _require(df, keys + list(assignments))
     src_cols = [c for c in source.columns if c not in keys]
     order = source_order or [F.col(c) for c in src_cols]
     firsts = source.groupBy(*keys).agg(
         F.min_by(F.struct(*[F.col(c).alias(f"src_{c}") for c in src_cols]), F.struct(*order)).alias("_s")
     )
-    joined = df.join(firsts.select(*keys, F.col("_s"), F.lit(True).alias("_matched")), keys, "left")
-    joined = joined.select(*df.columns, "_matched", "_s.*")
-    cond = F.col("_matched").isNotNull()
+    chosen = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+    touched = df.where(chosen)
+    counts = touched.groupBy(*keys).agg(F.count(F.lit(1)).alias(ROWS_COLUMN))
+    joined = attach_by_key(touched, firsts.join(counts, keys), keys, min_hot_rows=min_hot_rows)
+    joined = joined.select(*df.columns, F.col("_s").isNotNull().alias("_matched"), "_s.*")
+    cond = F.col("_matched")
     if where is not None:
         cond = cond & F.coalesce(where, F.lit(False))
     updated = joined.withColumns(
         {n: F.when(cond, e.try_cast(df.schema[n].dataType)).otherwise(F.col(n)) for n, e in assignments.items()}
-    )
-    return updated.select(*df.columns)
+    ).select(*df.columns)
+    return updated if only is None else df.where(~chosen).unionByName(updated)
 
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:

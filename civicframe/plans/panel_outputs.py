@@ -88,24 +88,15 @@ def vaccination_coverage_snapshot(spark: SparkSession, data_dir: str, home: str
 
 
 def running_vaccinations_sql(deaths: str, vaccinations: str) -> str:
-    """Spark SQL text of the running vaccinations over two relations.  Same
-    plan shape as ``operators.panel.running_total_of_pairs``."""
-    stripped = "trim(new_vaccinations)"
+    """Spark SQL text of the running vaccinations over two relations: the panels
+    are joined once, and a window sums over the days of each location."""
+    stripped = "trim(v.new_vaccinations)"
     parsed = f"CASE WHEN {stripped} RLIKE '{_sql_escape(INTEGER_TEXT_PATTERN)}' THEN try_cast({stripped} AS BIGINT) END"
     return f"""
-WITH d AS (SELECT continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL),
-v AS (SELECT location, date, new_vaccinations, {parsed} AS n FROM {vaccinations}),
-per_day AS (
-  SELECT dc.location, dc.date, dc.rows * vs.total AS day_sum
-  FROM (SELECT location, date, count(1) AS rows FROM d GROUP BY location, date) dc
-  JOIN (SELECT location, date, sum(n) AS total FROM v GROUP BY location, date) vs
-    ON dc.location = vs.location AND dc.date = vs.date),
-running AS (
-  SELECT location, date, CAST(sum(day_sum) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS rolling_sum_new_vac
-  FROM per_day)
-SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations, r.rolling_sum_new_vac
-FROM d JOIN v ON d.location = v.location AND d.date = v.date
-JOIN running r ON d.location = r.location AND d.date = r.date
+SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
+  CAST(sum({parsed}) OVER (PARTITION BY d.location ORDER BY d.date) AS BIGINT) AS rolling_sum_new_vac
+FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
+WHERE d.continent IS NOT NULL
 """
 
 
@@ -113,7 +104,7 @@ def _sql_escape(pattern: str) -> str:
     return pattern.replace("\\", "\\\\").replace("'", "\\'")
 
 
-VIEW_NAME = "PercentPopulationVaccinated"
+VIEW_NAME = "running_vaccinations"
 
 
 def publish_vaccination_view(spark: SparkSession, data_dir: str, name: str = VIEW_NAME) -> DataFrame:
@@ -148,25 +139,34 @@ REPORT_RESULT_SETS = [
     "global_new_by_date",
     "align_panels",
     "running_vaccinations",
-    "vaccination_coverage",
 ]
 
 
 def covid_exploration_report(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the whole exploration: every result set written under the report
-    folder, plus the coverage snapshot and the coverage view.  Returns one row
-    per output: its name, kind, row count and location."""
+    folder, plus the coverage snapshot and the view of running vaccinations.
+    Returns one row per output: its name, kind, row count and location.
+
+    The panels' join and running totals are computed once: coverage and its
+    snapshot start from the stored running vaccinations, whose rows are also those
+    of the view."""
     root = home or Workspace(spark).path("report")
     index = []
-    for name in REPORT_RESULT_SETS:
+
+    def store(name: str, rows: DataFrame) -> None:
         path = f"{root}/{name}"
-        getattr(panels, name)(spark, data_dir).write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path)
         index.append((name, "result", spark.read.parquet(path).count(), path))
+
+    for name in REPORT_RESULT_SETS:
+        store(name, getattr(panels, name)(spark, data_dir))
+    running = spark.read.parquet(f"{root}/running_vaccinations")
+    coverage = panels.panel.coverage(running)
+    store("vaccination_coverage", coverage)
     snap_path = f"{root}/snapshot_vaccination_coverage"
-    snap = build_coverage_snapshot(panels.vaccination_coverage(spark, data_dir), snap_path)
-    index.append(("vaccination_coverage_snapshot", "snapshot", snap.count(), snap_path))
-    view = publish_vaccination_view(spark, data_dir)
-    index.append((VIEW_NAME, "view", view.count(), VIEW_NAME))
+    index.append(("vaccination_coverage_snapshot", "snapshot", build_coverage_snapshot(coverage, snap_path).count(), snap_path))
+    publish_vaccination_view(spark, data_dir)
+    index.append((VIEW_NAME, "view", running.count(), VIEW_NAME))
     return spark.createDataFrame(index, "result_set string, kind string, row_count bigint, location string").withColumn(
         "row_count", F.col("row_count").cast("bigint")
     )

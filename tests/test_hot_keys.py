@@ -1,11 +1,14 @@
 """The hot-key path on the real tables: with a low threshold the large
-condominium parcel and the big land-use classes are joined map-side, and the
-fills still equal their SQL statements."""
+condominium parcel and the big land-use classes are split over several tasks, and
+the fills still equal their SQL statements."""
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from civicframe.operators import cleaning as cl
-from civicframe.operators.skew import hot_keys
+from civicframe.operators.skew import attach_by_key, hot_keys
+from civicframe.operators.table_changes import update_from_join
 from civicframe.plans import sales_sql
 from civicframe.session import Workspace
 from civicframe.sources import read_table
@@ -37,3 +40,43 @@ def test_hot_path_fills_match_sql(spark):
 def test_every_hot_key_is_found(spark):
     counts = spark.range(300).selectExpr("id AS k", "IF(id < 200, 60, 40) AS _rows")
     assert hot_keys(counts, ["k"], min_hot_rows=50).count() == 200
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins of small test tables as a cluster plans those of large ones."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def one_hot_key(spark, scratch):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'hot', string(id % 500)) AS k", "map('a', id) AS m", "IF(id = 3, NULL, IF(id % 2 = 0, 'v', NULL)) AS v")
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    rows.groupBy("k").agg(F.max("id").alias("top"), F.count("*").alias("_rows")).write.parquet(f"{scratch}/stats")
+    return rows, spark.read.parquet(f"{scratch}/stats")
+
+
+def test_a_hot_key_is_split_in_one_pass(spark, scratch, shuffled_joins):
+    rows, stats = one_hot_key(spark, scratch)
+    joined = attach_by_key(rows, stats, ["k"], min_hot_rows=50)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("/rows]") == 1
+    tasks = joined.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(t["count"] for t in tasks) == 1000
+    assert joined.count() == 3000
+    assert {r["top"] for r in joined.where("k = 'hot'").collect()} == {2997}
+    assert joined.where("k <> 'hot' AND top % 500 = int(k)").count() == 2000
+
+
+def test_an_update_through_a_join_splits_a_hot_key(spark, scratch, shuffled_joins):
+    rows, stats = one_hot_key(spark, scratch)
+    updated = update_from_join(rows, stats.select("k", "top"), ["k"], {"v": F.col("src_top")}, only=F.col("v").isNull(), min_hot_rows=50)
+    changed = updated.where("k = 'hot' AND v <> 'v'")
+    tasks = changed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and {r["v"] for r in changed.collect()} == {"2997"}
+    assert updated.count() == 3000 and updated.where("v = 'v'").count() == rows.where("v = 'v'").count()

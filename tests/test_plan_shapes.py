@@ -3,7 +3,7 @@ an unpartitioned window over a table, and push price fences into the scan."""
 
 import pytest
 
-from civicframe.plans import panels, sales
+from civicframe.plans import panel_outputs, panels, sales
 from tests.conftest import data_dir
 
 D = data_dir("sf0.001")
@@ -42,3 +42,14 @@ def test_outlier_fences_reach_the_scan(spark):
 def test_flagship_reads_only_needed_columns(spark):
     text = plan_text(panels.vaccination_coverage(spark, D))
     assert "total_cases" not in text and "iso_code" not in text
+
+
+def test_the_view_joins_the_panels_once(spark):
+    text = plan_text(panel_outputs.vaccination_view(spark, D))
+    assert text.count("FileScan parquet") == 2
+    assert text.count("Join") == 1
+
+
+def test_listing_duplicates_needs_no_join_by_record_number(spark):
+    text = plan_text(sales.find_duplicate_sales(spark, D))
+    assert not any("Join" in line and "UniqueID" in line for line in text.splitlines())

@@ -82,4 +82,4 @@ def test_replace_refuses_own_input(spark, scratch):
 def test_report_lists_every_output(spark):
     index = {r.result_set: r.row_count for r in panel_outputs.covid_exploration_report(spark, D).collect()}
     assert set(panel_outputs.REPORT_RESULT_SETS) <= set(index)
-    assert index["vaccination_coverage"] == index["vaccination_coverage_snapshot"] == index["PercentPopulationVaccinated"]
+    assert index["vaccination_coverage"] == index["vaccination_coverage_snapshot"] == index["running_vaccinations"]
