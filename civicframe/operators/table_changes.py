@@ -89,11 +89,19 @@ def add_column(df: DataFrame, name: str, dtype: T.DataType | str) -> DataFrame:
     return df.withColumn(name, F.lit(None).cast(dtype))
 
 
-def alter_column_type(df: DataFrame, name: str, dtype: T.DataType | str) -> DataFrame:
-    """``ALTER TABLE t ALTER COLUMN c type``: same position, values converted
-    (NULL where a value does not convert)."""
+def alter_column_type(df: DataFrame, name: str, dtype: T.DataType | str, using: Column | None = None) -> DataFrame:
+    """``ALTER TABLE t ALTER COLUMN c type [USING expr]``: same position, values
+    converted (NULL where a value does not convert)."""
     _require(df, [name])
-    return df.withColumn(name, F.col(name).try_cast(dtype))
+    return df.withColumn(name, (F.col(name) if using is None else using).try_cast(dtype))
+
+
+def unconverted_values(df: DataFrame, name: str, dtype: T.DataType | str, using: Column | None = None) -> DataFrame:
+    """The values that ``alter_column_type`` would turn into NULL, each with its
+    number of ``rows``."""
+    _require(df, [name])
+    new = (F.col(name) if using is None else using).try_cast(dtype)
+    return df.where(F.col(name).isNotNull() & new.isNull()).groupBy(name).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:

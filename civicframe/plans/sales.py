@@ -19,7 +19,9 @@ from civicframe.operators.outliers import (
 from civicframe.operators.ranking import ntile
 from civicframe.operators.skew import attach_by_key
 from civicframe.plans.cleaning import DEDUP_KEYS, OWNER_PARTS, ROOMS, change_summary, clean_sales
+from civicframe.plans.upgrade import upgrade_sales
 from civicframe.session import Workspace
+from civicframe.sinks.versions import VersionedTable
 from civicframe.sources import read_table
 from civicframe.sources.tables import table_path
 from civicframe.streaming import sales as ss
@@ -267,6 +269,17 @@ def refresh_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def migrate_sales_table(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The stored sales table upgraded to the typed layout of market statistics.
+    ``home`` holds the table; a folder without one gets the raw register first.  Later
+    runs leave an upgraded table as it is."""
+    home = home or Workspace(spark).path("sales-table")
+    table = VersionedTable(spark, home)
+    if not table.exists():
+        table.replace(_sales(spark, data_dir))
+    return upgrade_sales(table, f"{home}/unconverted")
+
+
 def stream_upsert_sales(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The sales table kept current by streaming the change feed into a log.
     Runs given the same folder ``home`` go on where the last one stopped."""

@@ -13,12 +13,10 @@ from civicframe.operators.ranking import POSITION, exact_group_median, with_posi
 from civicframe.operators.skew import ROWS_COLUMN, attach_by_key
 from civicframe.plans.cleaning import clean_sales
 from civicframe.plans.sales_sql import CLEAN_PROPERTY_SALES_SQL
+from civicframe.plans.upgrade import NOMINAL_PRICE
 from civicframe.session import Workspace, finished_folders
 from civicframe.sources import read_table
 
-#: Sales up to this price are nominal (gifts, transfers within a family).
-NOMINAL_PRICE = 1000
-
 # --- monthly market report ---------------------------------------------------
 
 MONTHLY_MARKET_REPORT_SQL = f"""

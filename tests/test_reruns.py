@@ -19,6 +19,7 @@ KEPT = [
     panel_outputs.stream_deaths_by_continent,
     panel_outputs.stream_vaccination_coverage,
     sales.clean_property_sales,
+    sales.migrate_sales_table,
     sales.stream_upsert_sales,
     sales_reports.sale_history,
 ]
