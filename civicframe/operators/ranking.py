@@ -41,7 +41,7 @@ def _estimated_bytes(df: DataFrame) -> int:
     return min(int(str(plan.stats().sizeInBytes())), read)
 
 
-def _num_partitions(df: DataFrame) -> int:
+def range_partitions(df: DataFrame) -> int:
     """Enough range partitions that each holds about TARGET_PARTITION_BYTES,
     and never fewer than the session's shuffle partitions."""
     base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -55,7 +55,7 @@ def with_positions(
     """Number the rows 1..N in ``order`` (which should end in a unique
     tie-breaker).  Returns the numbered DataFrame (column ``_pos``) and N."""
     spark = df.sparkSession
-    n = partitions or _num_partitions(df)
+    n = partitions or range_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     part = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
