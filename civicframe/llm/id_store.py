@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from civicframe.llm.text_arrays import mix
 from civicframe.llm.tokens import encoder, text_runs
+from civicframe.operators.ranking import range_partitions
 
 #: Stands for a null key.
 NO_KEY = -(2**63)
@@ -38,8 +39,21 @@ NO_KEY = -(2**63)
 SPREAD = 2
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it, written so that Arrow opens the same place: with
+    the default file system's scheme where it has none, and S3 under its own name."""
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return arrow_uri(named.makeQualified(system.getUri(), system.getWorkingDirectory()).toUri().toString())
+
+
+def arrow_uri(uri: str) -> str:
+    scheme, rest = uri.split(":", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{'' if rest.startswith('//') else '//'}{rest}"
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri)
 
 
 def _read(path: str) -> bytes:
@@ -117,14 +131,19 @@ def write_store(docs: DataFrame, definition: str, path: str, *, end_id: int, key
     """Encode all texts, with ``end_id`` after each, into a new store at ``path``
     in ascending order of ``key``.  A store that exists there is an error."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange(F.col("key").asc_nulls_last()).sortWithinPartitions(F.col("key").asc_nulls_last(), F.xxhash64("text"))
+    order = F.col("key").asc_nulls_last()
+    # Spark merges small shards by itself; only large tables need more than the session's number
+    shards, usual = range_partitions(rows), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(shards, order) if shards > usual else rows.repartitionByRange(order)
+    ordered = ranged.sortWithinPartitions(order, F.xxhash64("text"))
+    store = shared_uri(docs.sparkSession, path)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition)
         small = coder.library.get_vocab_size() <= 65_536 and end_id < 65_536
         name = f"part-{uuid.uuid4().hex}"
-        system, folder = _open(path)
+        system, folder = _open(store)
         system.create_dir(folder, recursive=True)
         keys, counts = [], []
         with system.open_output_stream(f"{folder}/{name}.ids") as out:
@@ -190,9 +209,9 @@ def lookup(spark: SparkSession, path: str, keys: list[int | None]) -> dict[int |
     near = F.lit(None in keys)
     if real:
         near |= (F.col("first_key") <= max(real)) & (F.col("last_key") >= min(real))
-    out = {}
+    out, store = {}, shared_uri(spark, path)
     for row in shards.filter(near).toLocalIterator():
-        found = Shard(path, row["shard"]).ids(wanted, _width(path, row["shard"], row["ids"]))
+        found = Shard(store, row["shard"]).ids(wanted, _width(store, row["shard"], row["ids"]))
         out |= {k: entry[1] for k, entry in zip(keys, found, strict=True) if entry is not None}
     return out
 
@@ -203,12 +222,13 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.parquet(f"{path}/shards").orderBy(F.col("first_key").asc_nulls_last()).collect()  # one row per shard
     first = np.concatenate([[0], np.cumsum([s["ids"] for s in shards])]).astype(int).tolist()
     table = spark.createDataFrame([(s["shard"], b, s["ids"]) for s, b in zip(shards, first, strict=False)], "shard string, base long, ids long")
+    store = shared_uri(spark, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard = Shard(path, row["shard"])
-                width, keys = _width(path, row["shard"], row["ids"]), shard.keys()
+                shard = Shard(store, row["shard"])
+                width, keys = _width(store, row["shard"], row["ids"]), shard.keys()
                 for at in range(0, len(keys), 500):
                     some = keys[at : at + 500]
                     entries = list(shard.ids(some, width))

@@ -10,6 +10,7 @@ among those of equal length.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -21,11 +22,6 @@ from pyspark.sql import functions as F
 from civicframe.llm.tokens import encoder, text_runs
 from civicframe.session import Workspace
 
-#: Ranks within a length are counted in so many groups, so no length, however
-#: common, is ordered by one task.
-RANK_GROUPS = 256
-
-
 def plan_slots(counts: dict[int, int], capacity: int) -> np.ndarray:
     """Best-fit plan for ``counts`` pieces by length.
 
@@ -71,16 +67,35 @@ def plan_slots(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(slots), dtype=np.int64).reshape(-1, 4)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0 on, in the column ``_rank``."""
-    columns = [F.col(f"`{c}`") for c in pieces.columns]
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(RANK_GROUPS)).cast("int"))
-    counts = grouped.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    # rows that tie in all columns may swap places without changing the result
-    within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*columns))
-    return grouped.withColumn("_row", within).join(starts, ["length", "_group"]).withColumn("_rank", F.col("_start") + F.col("_row") - 1)
+def _counted(column: int, capacity: int) -> Callable:
+    """Number the pieces of each length within a task, from 0 on, as ``_row``; the
+    task's number ``_part`` is drawn anew, so it is unique among tasks that count.
+
+    A length outside the plan gets no number; :func:`pack` reports it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = uuid.uuid4().int >> 65
+        seen = np.zeros(capacity + 2, dtype=np.int64)
+        for batch in batches:
+            length = np.clip(batch.column(column).fill_null(0).to_numpy(zero_copy_only=False), 0, capacity + 1)
+            order = np.argsort(length, kind="stable")
+            counts = np.bincount(length, minlength=len(seen))
+            row = np.empty(len(length), dtype=np.int64)
+            row[order] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+            seen += counts
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), part)), pa.array(row)], names=[*batch.schema.names, "_part", "_row"])
+
+    return run
+
+
+def _starts(stored: DataFrame) -> DataFrame:
+    """Per task and length, the rank of the task's first piece of that length.
+
+    One row for each task that has the length, so a common length is as many rows as
+    the data have tasks, and no piece moves."""
+    counts = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(F.col("length").alias("_length"), F.col("_part").alias("_from"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
 
 
 def _placed(plan: np.ndarray) -> Callable:
@@ -106,12 +121,15 @@ def pack(pieces: DataFrame, capacity: int, space: Workspace) -> DataFrame:
     and placing must see the same rows.
     """
     pieces = pieces.drop("sequence_id", "offset").withColumn("length", F.col("length").cast("long"))
-    stored = space.materialize(pieces, "pieces")
+    names = [f"`{c}`" for c in pieces.columns]
+    numbered = pieces.mapInArrow(_counted(pieces.columns.index("length"), capacity), pieces.select(*names, F.lit(0).cast("long").alias("_part"), F.lit(0).cast("long").alias("_row")).schema)
+    stored = space.materialize(numbered, "pieces")
     counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}  # a row for each length at most
     if wrong := [n for n in counts if n is None or not 1 <= n <= capacity]:
         raise ValueError(f"lengths must lie between 1 and {capacity}, not {wrong[:5]}")
-    names = [f"`{c}`" for c in stored.columns]
-    ranked = _ranked(stored).select(*names, F.col("length").alias("_length"), "_rank")
+    starts = _starts(stored)
+    ranked = stored.join(starts, (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_from")))
+    ranked = ranked.select(*names, "_length", (F.col("_start") + F.col("_row")).alias("_rank"))
     schema = stored.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     return ranked.mapInArrow(_placed(plan_slots(counts, capacity)), schema)
 

@@ -11,6 +11,7 @@ rows and paths stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,21 @@ BASE_RULES = RuleSet(
 )
 
 
+#: Spark copies an array or text when something is added to it.  Findings are
+#: therefore gathered in blocks of this size, and the blocks joined afterwards.
+BLOCK = 512
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """Where the blocks of an array start (from 1)."""
+    return F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+
+
 def _matches(text: Column, rule: Rule, number: int) -> Column:
     """Spans of a rule's matches: what lies between them gives their places."""
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"))
@@ -63,7 +79,17 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
         new = F.array(F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(value) >= rule.least, F.concat(state["found"], new)).otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found")), step, lambda state: state["found"])
+    def none(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(FOUND).alias("found"))
+
+    def all_blocks(parts: Column) -> Column:
+        def block(state: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(parts, first, F.lit(BLOCK)), none(state["at"]), step)
+            return _once(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["found"], o["found"]).alias("found")))
+
+        return F.aggregate(_blocks(parts), none(F.lit(0)), block, lambda state: state["found"])
+
+    return _once(parts, all_blocks)
 
 
 def find_secrets(text: Column, rules: RuleSet) -> Column:
@@ -115,10 +141,19 @@ def count_kind(found: Column, number: int) -> Column:
 def redacted(text: Column, found: Column, mark: str = "[removed]") -> Column:
     """The text with each found span replaced; overlapping ones by one mark."""
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, F.concat(state["done"], before, F.lit(mark))).otherwise(state["done"]).alias("done"))
+    def block(state: Column, first: Column) -> Column:
+        spans = F.slice(found, first, F.lit(BLOCK))
+        end = F.greatest(state["at"], F.array_max(F.transform(spans, lambda s: s["end"])))
+        # the block's own stretch of text, so that a place is not sought from the text's start
+        own = F.struct(state["at"].alias("from"), F.substring(text, state["at"] + 1, end - state["at"]).alias("text"))
+
+        def step(at: Column, span: Column, own: Column) -> Column:
+            before = F.substring(own["text"], at["at"] - own["from"] + 1, F.greatest(span["start"] - at["at"], F.lit(0)))
+            done = F.when(span["start"] >= at["at"], F.concat(at["done"], before, F.lit(mark))).otherwise(at["done"])
+            return F.struct(F.greatest(at["at"], span["end"]).alias("at"), done.alias("done"))
+
+        done = _once(own, lambda o: F.aggregate(spans, F.struct(o["from"].alias("at"), F.lit("").alias("done")), lambda at, span: step(at, span, o), lambda at: at["done"]))
+        return F.struct(end.alias("at"), F.concat(state["done"], F.array(done)).alias("done"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    return F.aggregate(found, start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
+    return F.aggregate(_blocks(found), start, block, lambda s: F.concat(F.array_join(s["done"], ""), F.substring(text, s["at"] + 1, F.length(text))))

@@ -13,6 +13,7 @@ read.  Batches are applied one at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -36,18 +37,25 @@ def _children(spark: SparkSession, folder: str) -> list[str]:
 
 
 class TokenCounts:
-    """A rollup in a folder on shared storage, for one version of a tokenizer."""
+    """A rollup in a folder on shared storage, for one version of a tokenizer.
+
+    Several versions may share the folder.  Each applies the batches for itself: a
+    batch, also one that deletes documents, changes only the totals of the version
+    that applies it."""
 
     def __init__(self, spark: SparkSession, folder: str, definition: str, tokenizer: str):
         self.spark, self.folder, self.definition, self.tokenizer = spark, folder, definition, tokenizer
+        self.mark = hashlib.sha256(tokenizer.encode()).hexdigest()[:16]
 
-    def _batches(self) -> dict[str, str]:
-        """The complete attempt of each batch (the first by name of several)."""
+    def _batches(self) -> dict[tuple[str, str], str]:
+        """The complete attempt at each batch (the first by name of several), by the
+        tokenizer version's mark and the batch."""
         found = {}
         for batch in _children(self.spark, self.folder):
-            done = [a for a in _children(self.spark, batch) if path_exists(self.spark, f"{a}/totals/_SUCCESS")]
-            if done:
-                found[batch.rsplit("/", 1)[-1]] = done[0]
+            for attempt in _children(self.spark, batch):
+                key = (attempt.rsplit("/", 1)[-1].split("-")[0], batch.rsplit("/", 1)[-1])
+                if key not in found and path_exists(self.spark, f"{attempt}/totals/_SUCCESS"):
+                    found[key] = attempt
         return found
 
     def _read(self, part: str, batches: list[str], schema: str) -> DataFrame:
@@ -70,7 +78,7 @@ class TokenCounts:
         return changes.mapInArrow(run, "key long, tokens long, source string, lang string, deleted boolean, change long")
 
     def apply(self, batch: int, changes: DataFrame, *, key: str = "doc_id", text: str = "text") -> bool:
-        """Apply a batch; False if it was applied before.
+        """Apply a batch; False if this tokenizer version has applied it before.
 
         ``changes`` has the key, text, source, lang, ``deleted`` and ``change``, a
         number that orders the changes of one document: the last one counts, and
@@ -80,16 +88,16 @@ class TokenCounts:
         """
         name = f"batch={int(batch)}"
         done = self._batches()
-        if name in done:
+        if (self.mark, name) in done:
             return False
         rows = changes.select(F.col(key).cast("long").alias("key"), F.when(F.col("deleted"), F.lit("")).otherwise(F.col(text)).alias("text"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"), F.coalesce("deleted", F.lit(False)).alias("deleted"), F.col("change").cast("long").alias("change"))
         last = self._counted(rows).groupBy("key").agg(F.max(F.struct("change", "deleted", "tokens", "source", "lang")).alias("c")).select("key", "c.*")
-        attempt = f"{self.folder}/{name}/{uuid.uuid4().hex}"
+        attempt = f"{self.folder}/{name}/{self.mark}-{uuid.uuid4().hex}"
         last.write.parquet(f"{attempt}/changes")  # texts are counted once
         last = self.spark.read.parquet(f"{attempt}/changes")
 
         new = last.filter("NOT deleted").select("key", "source", "lang", F.lit(self.tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "tokens")
-        ledger = self._read("rows", list(done.values()), SIGNED).filter(F.col("tokenizer") == self.tokenizer)
+        ledger = self._read("rows", [a for (mark, _), a in done.items() if mark == self.mark], SIGNED)
         touched = last.select(F.col("key").alias("changed"))
         before = ledger.join(touched, F.col("key").eqNullSafe(F.col("changed")), "left_semi")
         before = before.groupBy("key", *GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).filter("documents <> 0 OR tokens <> 0")

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from civicframe.llm.id_store import KeyIndex, lookup, read_store, write_store
+from civicframe.llm.id_store import KeyIndex, arrow_uri, lookup, read_store, shared_uri, write_store
 from civicframe.llm.tokens import TextEncoder, tokenizer_file
 
 
@@ -42,3 +42,21 @@ def test_empty_store(spark, scratch):
     write_store(docs, tokenizer_file("word_bpe_49k.json"), f"{scratch}/store", end_id=1)
     assert read_store(spark, f"{scratch}/store").count() == 0
     assert lookup(spark, f"{scratch}/store", [1]) == {}
+
+
+def test_paths_are_those_of_spark(spark):
+    assert arrow_uri("s3a://bucket/store") == "s3://bucket/store"
+    assert arrow_uri("hdfs://host:8020/store") == "hdfs://host:8020/store"
+    assert shared_uri(spark, "/data/store") == shared_uri(spark, "file:/data/store") == "file:///data/store"
+
+
+def test_a_path_without_scheme_lies_on_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://cluster/")
+    conf.set("fs.viewfs.mounttable.cluster.link./data", "file:///data")
+    try:
+        assert shared_uri(spark, "/data/store") == "viewfs://cluster/data/store"
+    finally:
+        conf.set("fs.defaultFS", before)
+        conf.unset("fs.viewfs.mounttable.cluster.link./data")

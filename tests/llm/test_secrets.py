@@ -55,3 +55,13 @@ def test_redaction(spark, scratch):
     rows = spark.createDataFrame([("a", "x password=12345678 y token: 0123456789abcdef0123456789abcdef z"), ("b", "plain é")], "path string, text string")
     out = scan_versions(rows, f"{scratch}/ledger", Workspace(spark)).join(rows, "path").select("path", redacted(F.col("text"), F.col("found")).alias("t"))
     assert dict(map(tuple, out.collect())) == {"a": "x [removed] y [removed] z", "b": "plain é"}
+
+
+def test_a_text_with_very_many_findings(spark, scratch):
+    """A list of made-up checksums: what a finding costs must not grow with their number."""
+    text = "é " + ", ".join(f"{i:040x}" for i in range(100_000)) + " end"
+    rows = spark.createDataFrame([("list", text)], "path string, text string")
+    found = scan_versions(rows, f"{scratch}/ledger", Workspace(spark)).join(rows, "path")
+    got = found.select(spans_text(F.col("found")), redacted(F.col("text"), F.col("found"))).first()
+    assert got[0] == by_hand(text)
+    assert got[1] == "é " + ", ".join(["[removed]"] * 100_000) + " end"

@@ -33,6 +33,17 @@ def test_batches_add_up_to_the_current_documents(spark, scratch):
     assert {r["tokenizer"] for r in counts.totals().collect()} == {"v1", "v2"}
 
 
+def test_tokenizer_versions_share_a_folder(spark, scratch):
+    files = {"v1": "byte_bpe_50k.json", "v2": "word_bpe_49k.json"}
+    batches = [[(1, "one two", "a", "en", False, 1, 0), (2, "three", "a", "en", False, 1, 0)], [(1, None, None, None, True, 2, 0)]]
+    versions = {v: TokenCounts(spark, f"{scratch}/counts", tokenizer_file(f), v) for v, f in files.items()}
+    for number, rows in enumerate(batches):
+        for counts in versions.values():
+            assert counts.apply(number, spark.createDataFrame(rows, SCHEMA))
+    expected = {v: len(TextEncoder(tokenizer_file(f)).encode_whole("three")) // 4 for v, f in files.items()}
+    assert {r["tokenizer"]: (r["documents"], r["tokens"]) for r in versions["v1"].totals().collect()} == {v: (1, n) for v, n in expected.items()}
+
+
 def test_an_attempt_cut_short_is_not_read(spark, scratch, monkeypatch):
     counts = TokenCounts(spark, f"{scratch}/counts", tokenizer_file("byte_bpe_50k.json"), "v1")
     changes = spark.createDataFrame([(1, "one two", "a", "en", False, 1, 0)], SCHEMA)
