@@ -127,7 +127,7 @@ def pack(pieces: DataFrame, capacity: int, space: Workspace) -> DataFrame:
     counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}  # a row for each length at most
     if wrong := [n for n in counts if n is None or not 1 <= n <= capacity]:
         raise ValueError(f"lengths must lie between 1 and {capacity}, not {wrong[:5]}")
-    starts = _starts(stored)
+    starts = space.materialize(_starts(stored), "starts")  # stored, its size is known: Spark broadcasts it only when small
     ranked = stored.join(starts, (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_from")))
     ranked = ranked.select(*names, "_length", (F.col("_start") + F.col("_row")).alias("_rank"))
     schema = stored.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema

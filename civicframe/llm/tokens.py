@@ -33,7 +33,7 @@ _BYTE_CHARS = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(b f
 _SIMPLE = re.compile(r"([ \n]?)([A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]{1,64})([!-&(-/:-@\[-`{-~]{0,16})")
 
 #: Words whose ids a worker keeps at a time, about, and the longest such word.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 CACHED_CHARS = 64
 #: Bytes of text that a worker encodes at a time, about.
 GROUP_CHARS = 1 << 20
