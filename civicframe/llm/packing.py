@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from civicframe.llm.tokens import encoder, text_runs
 from civicframe.session import Workspace
@@ -95,20 +96,34 @@ def _starts(stored: DataFrame) -> DataFrame:
     the data have tasks, and no piece moves."""
     counts = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(F.col("length").alias("_length"), F.col("_part").alias("_from"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return counts.select(F.col("length").alias("_of"), F.col("_part").alias("_from"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
 
 
-def _placed(plan: np.ndarray) -> Callable:
-    keys = (plan[:, 0] << 44) + plan[:, 1]
+SLOT = "_length long, _first long, _next long, _sequence long, _offset long"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (batch.num_columns - 2, batch.num_columns - 1))
-            row = plan[np.searchsorted(keys, (length << 44) + rank, side="right") - 1]
-            new = [pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *new], names=[*batch.schema.names[:-2], "sequence_id", "offset"])
 
-    return run
+def _slots(plan: np.ndarray, counts: dict[int, int]) -> list[list[int]]:
+    """The plan's rows, each with the rank at which the next one of its length begins."""
+    length, first = plan[:, 0], plan[:, 1]
+    last = np.append(length[1:] != length[:-1], True)[: len(plan)]
+    following = np.where(last, [counts[n] for n in length.tolist()], np.append(first[1:], 0)[: len(plan)])
+    return np.column_stack([length, first, following, plan[:, 2:]]).tolist()
+
+
+def _packed(numbered: DataFrame, capacity: int, space: Workspace) -> DataFrame:
+    """Place pieces that :func:`_counted` has numbered.  They are stored once, since
+    counting and placing must see the same rows, and stay where they lie: the plan,
+    whose size the capacity bounds, goes to them."""
+    stored = space.materialize(numbered, "pieces")
+    counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}  # a row for each length at most
+    if wrong := [n for n in counts if n is None or not 1 <= n <= capacity]:
+        raise ValueError(f"lengths must lie between 1 and {capacity}, not {wrong[:5]}")
+    slots = F.broadcast(space.spark.createDataFrame(_slots(plan_slots(counts, capacity), counts), SLOT))
+    starts = space.materialize(_starts(stored), "starts")  # stored, its size is known: Spark broadcasts it only when small
+    ranked = stored.join(starts, (F.col("length") == F.col("_of")) & (F.col("_part") == F.col("_from"))).withColumn("_rank", F.col("_start") + F.col("_row"))
+    placed = ranked.join(slots, (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_next")))
+    names = [f"`{c}`" for c in stored.columns if c not in ("_part", "_row")]
+    return placed.select(*names, (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"), F.col("_offset").alias("offset"))
 
 
 def pack(pieces: DataFrame, capacity: int, space: Workspace) -> DataFrame:
@@ -117,31 +132,27 @@ def pack(pieces: DataFrame, capacity: int, space: Workspace) -> DataFrame:
     ``pieces`` has a column ``length`` from 1 to ``capacity`` (others are an
     error).  Returns its rows with ``sequence_id`` and ``offset``, which replace
     columns of those names.  Repeated rows each get a place; an empty table gives
-    an empty one.  The pieces are stored once in the workspace, since counting
-    and placing must see the same rows.
+    an empty one.
     """
     pieces = pieces.drop("sequence_id", "offset").withColumn("length", F.col("length").cast("long"))
-    names = [f"`{c}`" for c in pieces.columns]
-    numbered = pieces.mapInArrow(_counted(pieces.columns.index("length"), capacity), pieces.select(*names, F.lit(0).cast("long").alias("_part"), F.lit(0).cast("long").alias("_row")).schema)
-    stored = space.materialize(numbered, "pieces")
-    counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}  # a row for each length at most
-    if wrong := [n for n in counts if n is None or not 1 <= n <= capacity]:
-        raise ValueError(f"lengths must lie between 1 and {capacity}, not {wrong[:5]}")
-    starts = space.materialize(_starts(stored), "starts")  # stored, its size is known: Spark broadcasts it only when small
-    ranked = stored.join(starts, (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_from")))
-    ranked = ranked.select(*names, "_length", (F.col("_start") + F.col("_row")).alias("_rank"))
-    schema = stored.select(*names, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return ranked.mapInArrow(_placed(plan_slots(counts, capacity)), schema)
+    count = _counted(pieces.columns.index("length"), capacity)
+    return _packed(pieces.mapInArrow(count, _numbered_schema(pieces)), capacity, space)
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int, *, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's ids with ``end_id`` after them, cut into pieces of at
-    most ``capacity``: the key, piece (from 0), start (ids of the document
-    before it), length, ids (little-endian unsigned 32-bit integers).
+def _numbered_schema(pieces: DataFrame) -> StructType:
+    return StructType([*pieces.schema.fields, StructField("_part", LongType()), StructField("_row", LongType())])
 
-    A null text counts as empty and gives a piece of the end id alone.
-    """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+def pack_documents(docs: DataFrame, definition: str, capacity: int, space: Workspace, *, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """:func:`pack` the :func:`token_pieces` of documents.  The worker that encodes a
+    text also numbers its pieces, so the ids pass through Python once."""
+    pieces = token_pieces(docs, definition, capacity, end_id=end_id, key=key, text=text)
+    encode, count = _encoded(definition, capacity, end_id), _counted(pieces.columns.index("length"), capacity)
+    numbered = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(lambda batches: count(encode(batches)), _numbered_schema(pieces.withColumnRenamed(key, "key")))
+    return _packed(numbered.withColumnRenamed("key", key), capacity, space)
+
+
+def _encoded(definition: str, capacity: int, end_id: int) -> Callable:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,5 +170,17 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, *, end_id: int
                 columns = [keys.take(pa.array(owner, pa.int64())), pa.array((begin // capacity).astype(np.int32)), pa.array(begin), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "piece", "start", "length", "ids"])
 
+    return run
+
+
+def token_pieces(docs: DataFrame, definition: str, capacity: int, *, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every document's ids with ``end_id`` after them, cut into pieces of at
+    most ``capacity``: the key, piece (from 0), start (ids of the document
+    before it), length, ids (little-endian unsigned 32-bit integers).
+
+    A null text counts as empty and gives a piece of the end id alone; a null key
+    stays null.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, piece int, start long, length long, ids binary"
-    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(_encoded(definition, capacity, end_id), schema).withColumnRenamed("key", key)

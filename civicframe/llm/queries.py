@@ -33,8 +33,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens; a digest stands
     for each packed piece's ids."""
-    pieces = packing.token_pieces(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0)
-    packed = packing.pack(pieces, SEQUENCE_TOKENS, Workspace(spark))
+    packed = packing.pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, Workspace(spark), end_id=0)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 

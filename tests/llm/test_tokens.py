@@ -92,7 +92,11 @@ def test_pack_with_odd_rows(spark):
     definition = tokenizer_file("word_bpe_49k.json")
     docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "some words " * 40, 5), (4, "a b c", 5), (4, "a b c", 5), (None, "a b c", 5)], "doc_id long, text string, offset int")
     pieces = packing.token_pieces(docs, definition, 16, end_id=0)
-    rows = packing.pack(pieces, 16, Workspace(spark)).collect()
+    rows = packing.pack_documents(docs, definition, 16, Workspace(spark), end_id=0).collect()
+    order = lambda r: (str(r["doc_id"]), r["piece"], r["length"])
+    apart = packing.pack(pieces, 16, Workspace(spark)).collect()
+    assert [order(r) for r in sorted(rows, key=order)] == [order(r) for r in sorted(apart, key=order)]
+    assert _check_packing(apart, 16) == _check_packing(rows, 16)
     assert _check_packing(rows, 16) == _best_fit([r["length"] for r in rows], 16)
     coder = TextEncoder(definition)
     whole = b"".join(bytes(r["ids"]) for r in sorted((r for r in rows if r["doc_id"] == 3), key=lambda r: r["piece"]))
