@@ -112,8 +112,9 @@ def _slots(plan: np.ndarray, counts: dict[int, int]) -> list[list[int]]:
 
 def _packed(numbered: DataFrame, capacity: int, space: Workspace) -> DataFrame:
     """Place pieces that :func:`_counted` has numbered.  They are stored once, since
-    counting and placing must see the same rows, and stay where they lie: the plan,
-    whose size the capacity bounds, goes to them."""
+    counting and placing must see the same rows.  The plan, whose size the capacity
+    bounds, is broadcast; pieces move only if the starts of their ranks are too many
+    for that."""
     stored = space.materialize(numbered, "pieces")
     counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}  # a row for each length at most
     if wrong := [n for n in counts if n is None or not 1 <= n <= capacity]:
