@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicframe.operators.skew import join_groups
 from civicframe.session import Workspace
 
 
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
         if larger:
             edges = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = edges.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        near = edges.join(least, "node")
+        near = join_groups(edges, least, "node")
         if larger:
             return near.filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
         own = least.select("node", F.col("least").alias("root"))

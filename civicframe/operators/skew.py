@@ -72,3 +72,14 @@ def attach_by_key(
     copies = keyed(stats.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1))), "_key", "_copy", *value_cols)
     joined = dealt.join(copies, match(dealt, copies, "_key") & (dealt["_part"] == copies["_copy"]), "left")
     return joined.select(*rows.columns, *value_cols)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``groups``, aggregated from them by ``key``, so that Spark
+    can split a hot key while the query runs.
+
+    It does so only where both tables are shuffled for the join, and an aggregation
+    leaves its groups where a join by ``key`` wants them.  A second key, which
+    follows from the first, has them shuffled again."""
+    also = F.xxhash64(key).alias("_also")
+    return rows.select("*", also).join(groups.select("*", also), [key, "_also"]).drop("_also")

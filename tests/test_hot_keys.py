@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicframe.operators import cleaning as cl
-from civicframe.operators.skew import attach_by_key, hot_keys
+from civicframe.operators.skew import attach_by_key, hot_keys, join_groups
 from civicframe.operators.table_changes import update_from_join
 from civicframe.plans import sales_sql
 from civicframe.session import Workspace
@@ -80,3 +80,25 @@ def test_an_update_through_a_join_splits_a_hot_key(spark, scratch, shuffled_join
     tasks = changed.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 4 and {r["v"] for r in changed.collect()} == {"2997"}
     assert updated.count() == 3000 and updated.where("v = 'v'").count() == rows.where("v = 'v'").count()
+
+
+def test_spark_splits_a_hot_key_joined_with_its_group(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(0, 100_000, 1, 16).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id").alias("value"))
+        joined = join_groups(rows, rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
+        out = joined.groupBy("n").agg(F.count("value").alias("rows"), F.max("value"))
+        assert {r["n"]: r["rows"] for r in out.collect()} == {1: 50_000, 50_000: 50_000}
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+        assert joined.columns == ["key", "value", "n"]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
