@@ -149,5 +149,5 @@ def near_duplicate_vectors(vectors: DataFrame, space: Workspace, *, key: str = "
         return units @ units.T >= cosine
 
     members = components.join(nodes.select("node", "copies", "embedding"), "node")
-    counted = space.materialize(links_inside(members, alike, "8 * size(embedding)"), "counted")
+    counted = space.materialize(links_inside(members, alike, "8 * size(embedding)", space), "counted")
     return labelled(rows, nodes, counted, space).withColumnRenamed("key", key)

@@ -246,5 +246,5 @@ def near_fingerprints(prints: DataFrame, space: Workspace, *, key: str = "doc_id
         return signs @ signs.T >= 8 * BYTES - 2 * radius
 
     members = candidates.join(nodes.select("node", "copies", "bits"), "node")
-    counted = space.materialize(links_inside(members, near, "64"), "near")
+    counted = space.materialize(links_inside(members, near, "64", space), "near")
     return labelled(rows, nodes, counted, space, carry=tuple(carried)).withColumnsRenamed({"key": key} | carried)

@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.operators.components import connected_components
+from civicframe.operators.skew import join_groups
 from civicframe.session import Workspace
 
 #: The most rows and payload bytes (about) of a block; two meet in a task.
 BLOCK_ROWS = 1500
 BLOCK_BYTES = 24 << 20
+#: The pairs and bytes (about) that a task compares.
+TASK_PAIRS = 5_000_000
+TASK_BYTES = 64 << 20
 
 
 def spread(similar: np.ndarray) -> np.ndarray:
@@ -71,16 +75,18 @@ def sketched_components(entries: DataFrame, sketches: DataFrame, alike: Callable
 
     ``entries`` has ``node`` and ``entry`` (a number); ``sketches`` has ``node`` and
     ``sketch``, binary of one length.  ``alike`` gets two matrices of bytes and says
-    which rows match.  What merely shares an entry is not connected, so chance
+    which rows match.  Nodes of an entry are compared in the order of ``place``, if
+    ``entries`` has it, neighbours first.  What merely shares an entry is not connected, so chance
     meetings don't chain a large corpus into one component.  Entries with more
     than a block of nodes are compared block by block.  Returns ``node`` and
     ``component`` of the nodes that have a match.
     """
     blocks = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = blocks.select("entry", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = entries.join(blocks, "entry").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    place = [c for c in entries.columns if c == "place"]
+    dealt = join_groups(entries, blocks, "entry").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.join(sketches.select("node", "sketch"), "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = dealt.select("node", "sketch", F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+    placed = dealt.select("node", "sketch", *place, F.xxhash64("entry", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
 
     def links(table: pa.Table) -> pa.RecordBatch:
         node = table["node"].to_numpy()
@@ -102,11 +108,11 @@ def sketched_components(entries: DataFrame, sketches: DataFrame, alike: Callable
         if held is not None and held.num_rows:
             yield links(held)
 
-    ordered = placed.repartition("group").sortWithinPartitions("group")
+    ordered = placed.repartition("group").sortWithinPartitions("group", *place).drop(*place)
     return connected_components(ordered.mapInArrow(run, "node long, root long"), space)
 
 
-def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray], size: str) -> DataFrame:
+def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray], size: str, space: Workspace) -> DataFrame:
     """Count every link between members of the same component.
 
     ``members`` has ``component``, ``node``, ``copies`` (how many rows the node
@@ -116,8 +122,11 @@ def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray],
     block by block in separate tasks; a node given twice counts once.  Returns rows of ``node``, ``links`` (to
     be summed by node) and ``root`` (a node it is connected with, or itself).
     """
-    blocks = members.groupBy("component").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.expr(size)) / BLOCK_BYTES, F.lit(1))).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    members = space.materialize(members, "members")
+    blocks = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.expr(size)).alias("bytes"))
+    blocks = space.materialize(blocks.withColumn("blocks", F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES, F.lit(1))).cast("int")), "components")
+    tasks = blocks.agg(F.sum(F.col("n") * F.col("n") / TASK_PAIRS + F.col("bytes") * F.col("blocks") / TASK_BYTES)).first()[0]
+    dealt = members.join(blocks.select("component", "blocks"), "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")}).drop("blocks", "other")
 
@@ -133,7 +142,7 @@ def links_inside(members: DataFrame, similar: Callable[[pa.Table], np.ndarray],
         return pa.table({"node": node, "links": np.array([copies[row].sum() for row in alike]), "root": node[spread(alike)]})
 
     # else the groups stay where the join by component has put them, one component to a task
-    return dealt.repartition("component", "a", "b").groupBy("component", "a", "b").applyInArrow(count, "node long, links long, root long")
+    return dealt.repartition(1 + int(tasks or 0), "component", "a", "b").groupBy("component", "a", "b").applyInArrow(count, "node long, links long, root long")
 
 
 def labelled(rows: DataFrame, nodes: DataFrame, counted: DataFrame, space: Workspace, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -153,7 +162,7 @@ def labelled(rows: DataFrame, nodes: DataFrame, counted: DataFrame, space: Works
     # a row with a key goes before one without; of equal keys one node leads
     order = F.struct(F.col("key").isNull(), "key", "node")
     classes = known.groupBy("component").agg(F.min("key").alias("class_id"), F.min(order)["node"].alias("leader"))
-    known = known.join(classes, "component").select("node", "class_id", F.when(F.col("node") == F.col("leader"), F.struct("key")).alias("lead"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = join_groups(known, classes, "component").select("node", "class_id", F.when(F.col("node") == F.col("leader"), F.struct("key")).alias("lead"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     joined = rows.select("key", "node", *carry).join(known, "node", "left")
     alone = F.col("n_links").isNull()
     leads = alone | (F.col("lead").isNotNull() & F.col("key").eqNullSafe(F.col("lead")["key"]))

@@ -1,12 +1,18 @@
 """Join documents whose sets of word 5-grams have a Jaccard similarity of at
-least 0.8, with MinHash LSH banding.
+least 0.8, with a forest of MinHash signatures.
 
-Each document has several MinHash signatures of a few values.  Documents that share
-a whole signature are candidates.  Its length is the longest with which pairs at the
-threshold meet in one of the signatures with the target recall.
-Candidates whose signatures agree in far fewer values than those of
-similar texts do are dropped.  The others are connected, and within each component
-every pair is compared exactly, on the whole texts.
+Each document has a signature of eight ordered values in each of 16 trees.  A tree
+is the sorted list of its signatures, read as a trie: documents below one node share
+a prefix.  Matched prefixes are shortened from the whole signature, value by value,
+until they find the wanted share of near copies.  That share is measured on the
+table itself: some texts get a twin whose n-grams are changed until it is only just
+similar enough, and the length of the prefix that both share is counted.  A small table has
+few twins, too few to prove a high recall, so its prefixes get shorter still.
+
+Documents below one node are compared by their signatures, neighbours in the sorted
+order first, as they share the longest prefixes.  Those whose signatures agree in
+far fewer values than those of similar texts do are not connected.  Within each
+component that remains every pair is compared exactly, on the whole texts.
 
 Texts of one to four words have one n-gram, all their words.  Equal texts always
 link, also those without words; a null text links with nothing.  Rows that
@@ -29,18 +35,25 @@ from civicframe.session import Workspace
 NGRAM = 5
 SIMILARITY = 0.8
 TREES = 16
-LONGEST_PREFIX = 8
+#: Values of a signature in each tree; a byte of every value is kept.
+DEPTH = 8
+#: Share of the pairs at the threshold that the forest must find.
 RECALL = 0.995
+#: One text in so many gets a twin to measure the recall on.
+TWIN_SHARE = 16
 #: Candidates stay when their signatures agree in all but so many standard
 #: deviations of what the threshold leads to expect: one pair in millions is lost.
 DEVIATIONS = 5
 
 
-def prefix_length(similarity: float, recall: float = RECALL, trees: int = TREES, longest: int = LONGEST_PREFIX) -> int:
-    """The longest prefix on which pairs of that similarity meet in one of the
-    trees with the wanted probability."""
-    length = longest
-    while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
+def shortened_prefix(shared: dict[int, int], recall: float = RECALL, depth: int = DEPTH) -> int:
+    """Shorten prefixes from ``depth`` values until they find enough twins.
+
+    ``shared`` counts the twins by the longest prefix they share with their text in
+    any tree.  One twin more is taken as missed, so few twins prove little.
+    """
+    twins, length = sum(shared.values()), depth
+    while length > 1 and sum(n for most, n in shared.items() if most >= length) < recall * (twins + 1):
         length -= 1
     return length
 
@@ -67,26 +80,39 @@ def ngrams(words: Words, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
     return owner[order], hashes[order]
 
 
-def _forest(trees: int, prefix: int) -> Callable:
-    factors = np.random.default_rng(5).integers(0, 2**63, (trees, prefix, 2), dtype=np.uint64) | np.uint64(1)
+def twins(owner: np.ndarray, hashes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of n-grams, with as many members of each replaced as leave it that
+    similar to what it was."""
+    order = np.lexsort((mix(hashes), owner))
+    owner, hashes = owner[order], hashes[order]
+    once = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[: len(owner)]
+    owner, hashes = owner[once], hashes[once]
+    _, first, counts = np.unique(owner, return_index=True, return_counts=True)
+    replaced = np.floor(counts * (1 - similarity) / (1 + similarity) + 1e-9)
+    new = np.arange(len(owner)) - np.repeat(first, counts) < np.repeat(replaced, counts)
+    return owner, np.where(new, mix(hashes + np.uint64(1)), hashes)
+
+
+def _signatures(similarity: float) -> Callable:
+    factors = np.random.default_rng(5).integers(0, 2**63, (TREES * DEPTH, 2), dtype=np.uint64) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, borders in text_slices(batch.column(1)):
+                n, nodes = end - row, batch.column(2).slice(row, end - row)
                 owner, hashes = ngrams(hash_words(data, borders))
+                counts = np.bincount(owner, minlength=n)
+                probed = (nodes.fill_null(1).to_numpy(zero_copy_only=False) % TWIN_SHARE == 0) & (counts > 0)
+                other, changed = twins(owner[probed[owner]], hashes[probed[owner]], similarity)
+                owner, hashes = np.concatenate([owner, other + n]), np.concatenate([hashes, changed])
                 texts, first = np.unique(owner, return_index=True)
-                prefixes = np.zeros((end - row, trees), dtype=np.uint64)
-                sketches = np.zeros((end - row, trees, prefix), dtype=np.uint8)  # a byte of every value
-                for tree in range(trees):
-                    key = np.full(len(texts), tree, dtype=np.uint64)
-                    for i, (factor, shift) in enumerate(factors[tree] if len(texts) else ()):
-                        least = np.minimum.reduceat((hashes ^ shift) * factor, first)
-                        sketches[texts, tree, i] = mix(least) >> np.uint64(56)
-                        key = mix(key + least)
-                    prefixes[texts, tree] = key
-                lists = pa.ListArray.from_arrays(np.arange(0, prefixes.size + 1, trees, dtype=np.int32), pa.array(prefixes.reshape(-1).view(np.int64)))
-                columns = [batch.column(0).slice(row, end - row), batch.column(2).slice(row, end - row), pa.array(np.bincount(owner, minlength=end - row)), lists, pa.array([s.tobytes() for s in sketches], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "ngrams", "prefixes", "sketch"])
+                values = np.zeros((2 * n, TREES * DEPTH), dtype=np.uint8)
+                for i, (factor, shift) in enumerate(factors if len(texts) else ()):
+                    values[texts, i] = mix(np.minimum.reduceat((hashes ^ shift) * factor, first)) >> np.uint64(56)
+                same = (values[:n] == values[n:]).reshape(n, TREES, DEPTH)
+                shared = np.logical_and.accumulate(same, axis=2).sum(axis=2).max(axis=1, initial=0)
+                columns = [batch.column(0).slice(row, n), nodes, pa.array(counts), pa.array([v.tobytes() for v in values[:n]], pa.binary()), pa.array(shared, mask=~probed)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "ngrams", "sketch", "shared"])
 
     return run
 
@@ -123,26 +149,28 @@ def alike(table: pa.Table, similarity: float, column: str = "text") -> np.ndarra
     return result
 
 
-def near_duplicates(docs: DataFrame, space: Workspace, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, space: Workspace, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Per row of ``docs``: the key, ``class_id`` (smallest key among all rows
     connected by links, the row's own included) and ``n_links``, the number of
     other rows at least that similar.  ``leads`` is true for the row that stands
     for its class; ``content`` is the text's hash."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    prefix = prefix_length(similarity)
-    signed = space.materialize(rows.mapInArrow(_forest(TREES, prefix), "key long, node long, ngrams long, prefixes array<long>, sketch binary"), "signatures")
-    nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.max("ngrams").alias("ngrams"), F.first("prefixes").alias("prefixes"), F.first("sketch").alias("sketch"))
+    signed = space.materialize(rows.mapInArrow(_signatures(similarity), "key long, node long, ngrams long, sketch binary, shared long"), "signatures")
+    nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("ngrams", "sketch", "shared")))
     nodes = space.materialize(nodes, "texts")
 
-    leaves = nodes.filter("ngrams > 0").select("node", F.explode("prefixes").alias("entry"))
-    least = least_agreement(similarity, TREES * prefix)
+    length = shortened_prefix({r["shared"]: r["count"] for r in nodes.filter("shared IS NOT NULL").groupBy("shared").count().collect()}, recall)
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    signature = F.expr(f"substring(sketch, tree * {DEPTH} + 1, {DEPTH})")
+    leaves = nodes.filter("ngrams > 0").select("node", "sketch", trees).select("node", F.xxhash64("tree", F.substring(signature, 1, length)).alias("entry"), signature.alias("place"))
+    least = least_agreement(similarity, TREES * DEPTH)
     candidates = sketched_components(leaves, nodes, lambda a, b: (a == b).sum(axis=1) >= least, space)
 
     # the text of each candidate, from the row with its smallest key
     wanted = candidates.join(nodes.select("node", "copies", F.coalesce("key", F.lit(0)).alias("at")), "node")
     texts = rows.select("node", F.coalesce("key", F.lit(0)).alias("at"), "text")
     members = wanted.join(texts, ["node", "at"]).select("component", "node", "copies", "text")
-    counted = space.materialize(links_inside(members, lambda table: alike(table, similarity), "octet_length(text)"), "counted")
+    counted = space.materialize(links_inside(members, lambda table: alike(table, similarity), "octet_length(text)", space), "counted")
     return labelled(signed.withColumn("content", F.col("node")), nodes, counted, space, carry=("content",)).withColumnRenamed("key", key)
 
 
@@ -152,4 +180,4 @@ def first_of_each(docs: DataFrame, space: Workspace, *, key: str = "doc_id", tex
     and text are one document and stay or go together."""
     found = near_duplicates(docs, space, key=key, text=text, similarity=similarity)
     gone = found.filter(~F.col("leads")).select(F.col(key).alias("gone_key"), F.col("content").alias("gone_content"))
-    return docs.join(gone, F.col(key).eqNullSafe(F.col("gone_key")) & (F.xxhash64(text) == F.col("gone_content")), "left_anti")
+    return docs.join(gone, docs[key].eqNullSafe(gone["gone_key"]) & (F.xxhash64(docs[text]) == gone["gone_content"]), "left_anti")

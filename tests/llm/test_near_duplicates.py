@@ -7,7 +7,7 @@ import pytest
 from civicframe.llm import graph
 from civicframe.llm.embeddings import near_duplicate_vectors
 from civicframe.operators.components import connected_components
-from civicframe.llm.jaccard import first_of_each, near_duplicates, prefix_length
+from civicframe.llm.jaccard import first_of_each, near_duplicates, shortened_prefix, twins
 from civicframe.session import Workspace
 
 
@@ -61,7 +61,7 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, block_rows):
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(4, text), (2, text), (None, text + " more"), (2, "another text with the same id"), (None, "one"), (None, "one"), (None, "two"), (None, None), (1, None), (9, "")]
-    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, content int")
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, gone_key int")
     out = first_of_each(docs, Workspace(spark))
     assert out.columns == docs.columns
     kept = [(2, text), (2, "another text with the same id"), (None, "one"), (None, "one"), (None, "two"), (None, None), (1, None), (9, "")]
@@ -81,11 +81,42 @@ def test_only_alike_rows_of_an_entry_are_connected(spark, monkeypatch, block_row
     assert {r["node"]: r["component"] for r in found.collect()} == classes
 
 
-def test_prefix_length_meets_the_recall():
-    for similarity in (0.5, 0.8, 0.95):
-        length = prefix_length(similarity, 0.99, 16, 8)
-        assert length == 1 or 1 - (1 - similarity**length) ** 16 >= 0.99
-        assert length == 8 or 1 - (1 - similarity ** (length + 1)) ** 16 < 0.99
+def test_twins_are_just_similar_enough():
+    rng = np.random.default_rng(2)
+    owner = np.repeat(np.arange(40), np.arange(1, 41))
+    hashes = rng.integers(0, 2**63, len(owner), dtype=np.uint64)
+    again = np.concatenate([hashes, hashes[::3]]), np.concatenate([owner, owner[::3]])
+    other, changed = twins(again[1], again[0], 0.8)
+    for text in range(40):
+        a, b = set(hashes[owner == text].tolist()), set(changed[other == text].tolist())
+        assert len(a) == len(b)
+        assert len(a & b) / len(a | b) >= 0.8
+        assert (len(a & b) - 1) / (len(a | b) + 1) < 0.8
+    assert len(twins(owner[:0], hashes[:0], 0.8)[0]) == 0
+
+
+def test_prefixes_are_shortened_until_enough_twins_are_found():
+    assert shortened_prefix({8: 9990, 5: 9, 0: 1}, 0.995) == 8
+    assert shortened_prefix({8: 9000, 6: 960, 5: 39, 0: 1}, 0.995) == 6
+    assert shortened_prefix({8: 9000, 6: 900, 5: 99, 0: 1}, 0.995) == 5
+    assert shortened_prefix({8: 100}, 0.995) == 1  # too few to prove it
+    assert shortened_prefix({}, 0.995) == 1
+
+
+def test_recall_of_pairs_near_the_threshold(spark):
+    """Long prefixes would miss many of these pairs; all others are far apart."""
+    rng = np.random.default_rng(8)
+    rows, linked = [], 0
+    for i in range(4000):
+        words = [f"w{w}" for w in rng.integers(0, 10**9, 100)]
+        other = words[: 100 - int(rng.integers(8, 11))]
+        other += [f"v{w}" for w in rng.integers(0, 10**9, 100 - len(other))]
+        a, b = ({tuple(t[j : j + 5]) for j in range(96)} for t in (words, other))
+        linked += len(a & b) >= 0.8 * len(a | b)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark))
+    assert linked > 2000
+    assert 0.99 * linked <= found.filter("n_links = 1 AND class_id = doc_id - doc_id % 2").count() / 2 <= linked
 
 
 @pytest.mark.parametrize("block_rows", [4, 1500])
