@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicframe.llm.text_arrays import hash_words, mix, text_slices
+from civicframe.session import Workspace
 
 PASSAGE_WORDS = 64
 PAIR_BINS = 128
@@ -30,6 +31,8 @@ FEATURES = 256 + PAIR_BINS + MEASURES
 HIDDEN = 32
 #: Labelled documents that a model is fitted on, at most.
 SAMPLE = 5000
+#: Their passages, at most: 156 MB of the driver's memory.
+SAMPLE_PASSAGES = 100_000
 
 
 def passages(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +120,15 @@ class AttentionModel:
 def fit(bags: list[np.ndarray], labels: np.ndarray, *, epochs: int = 40, batch: int = 64, rate: float = 3e-3, decay: float = 1e-4, seed: int = 0) -> AttentionModel:
     """Fit a model on documents' passages and their labels (0 or 1)."""
     rng = np.random.default_rng(seed)
-    every = np.concatenate(bags) if bags else np.zeros((1, FEATURES), dtype=np.float32)
-    mean, scale = every.mean(axis=0), every.std(axis=0) + 1e-2
+    n = max(1, sum(len(b) for b in bags))
+    mean = sum((b.sum(axis=0, dtype=np.float64) for b in bags), np.zeros(FEATURES)) / n
+    scale = np.sqrt(sum((((b - mean) ** 2).sum(axis=0) for b in bags), np.zeros(FEATURES)) / n) + 1e-2
+    mean, scale = mean.astype(np.float32), scale.astype(np.float32)
     shapes = {"encode": (FEATURES, HIDDEN), "encode_bias": (HIDDEN,), "gate_a": (HIDDEN, HIDDEN), "gate_b": (HIDDEN, HIDDEN), "attend": (HIDDEN,), "score": (HIDDEN,), "score_bias": (1,)}
     parts = {k: (rng.standard_normal(s) / np.sqrt(s[0]) if not k.endswith("bias") else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
     model = AttentionModel(mean, scale, parts)
     if not bags:
         return model
-    bags = [(b - mean) / scale for b in bags]
     first, second, step = {k: 0.0 for k in parts}, {k: 0.0 for k in parts}, 0
     for epoch in range(epochs):
         order = rng.permutation(len(bags))
@@ -133,7 +137,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, *, epochs: int = 40, batch:
             some = order[i : i + batch]
             starts = np.concatenate([[0], np.cumsum([len(bags[j]) for j in some])])
             step += 1
-            for k, g in model._gradient(np.concatenate([bags[j] for j in some]), starts, labels[some]).items():
+            for k, g in model._gradient((np.concatenate([bags[j] for j in some]) - mean) / scale, starts, labels[some]).items():
                 first[k] = 0.9 * first[k] + 0.1 * g
                 second[k] = 0.999 * second[k] + 0.001 * g * g
                 move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
@@ -141,12 +145,13 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, *, epochs: int = 40, batch:
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality", usable: Column | None = None, sample: int = SAMPLE) -> AttentionModel:
+def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality", usable: Column | None = None, sample: int = SAMPLE, sample_passages: int = SAMPLE_PASSAGES) -> AttentionModel:
     """Fit a model on at most ``sample`` labelled documents, chosen by a hash of
     their key.  ``usable`` says which rows of ``labels`` may be learned from.
 
-    The passages of the sample, not its texts, come to the driver; of a longer
-    document as many as 64 of them, evenly spread, are learned from.
+    Every passage of a document is learned from.  The sample's passages are stored,
+    and documents come to the driver whole, in the order of that hash, until one
+    doesn't fit into ``sample_passages`` any more.
     """
     chosen = labels.filter(F.col(label).isNotNull())
     chosen = chosen.filter(usable) if usable is not None else chosen
@@ -157,13 +162,21 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
         for batch in batches:
             for row, end, data, borders in text_slices(batch.column(1)):
                 x, first = passages(data, borders)
-                bags = [x[a:b][np.unique(np.linspace(0, b - a - 1, 64).astype(int))].astype("<f4").tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                bags = [x[a:b].astype("<f4").tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), batch.column(2).slice(row, end - row), pa.array(bags, pa.binary())], names=["key", "label", "bag"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    found = sorted(rows.mapInArrow(encode, f"key {kind}, label double, bag binary").toLocalIterator(), key=lambda r: (r["key"], r["label"], r["bag"]))
-    bags = [np.frombuffer(r["bag"], dtype="<f4").reshape(-1, FEATURES) for r in found]
-    return fit(bags, np.array([r["label"] for r in found], dtype=np.float32))
+    stored = Workspace(docs.sparkSession).materialize(rows.mapInArrow(encode, f"key {kind}, label double, bag binary"), "passages")
+    fits = stored.filter(F.octet_length("bag") <= 4 * FEATURES * sample_passages)
+    bags, known, room = [], [], sample_passages
+    for r in fits.orderBy(F.xxhash64("key"), "key", "label", "bag").toLocalIterator():
+        bag = np.frombuffer(r["bag"], dtype="<f4").reshape(-1, FEATURES)
+        if len(bag) > room or len(bags) == sample:
+            break
+        room -= len(bag)
+        bags.append(bag)
+        known.append(r["label"])
+    return fit(bags, np.array(known, dtype=np.float32))
 
 
 def score(docs: DataFrame, model: AttentionModel, *, key: str = "doc_id", text: str = "text") -> DataFrame:

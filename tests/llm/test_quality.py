@@ -48,3 +48,15 @@ def test_odd_texts_and_empty_tables(spark):
     unlearned = quality.train(docs.limit(0), labels)
     assert quality.score(docs, unlearned).count() == 6
     assert quality.score(docs.limit(0), model).count() == 0
+
+
+def test_every_passage_of_a_long_document_is_learned_from(spark, monkeypatch):
+    texts = {1: " ".join(f"w{i}" for i in range(10_000)), 2: "a short one", 3: "word " * 200}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda bags, known: seen.append(sorted((len(b), float(y)) for b, y in zip(bags, known, strict=True))))
+    quality.train(docs, labels)
+    quality.train(docs, labels, sample_passages=5)
+    assert seen[0] == [(1, 0.0), (4, 0.0), (157, 1.0)]
+    assert seen[1] == [(1, 0.0), (4, 0.0)]  # the long one is left out whole
