@@ -116,19 +116,23 @@ def format_digit_mask(
     text is returned unchanged.  Applying the mask twice equals applying it once.
     """
     original = _col(text)
-    s = F.regexp_replace(original, "[ -]", "")
+    s = F.replace(F.replace(original, F.lit(" "), F.lit("")), F.lit("-"), F.lit(""))
     # Rounded as text, so identifiers of any length fit: the digits up to the
     # last decimal, plus one at their end when the next digit is 5 or more.
-    fraction = F.rpad(F.regexp_extract(s, r"\.([0-9]*)\z", 1), decimals + 1, "0")
-    digits = F.concat(F.regexp_extract(s, r"^([0-9]*)", 1), F.left(fraction, F.lit(decimals)))
+    fraction = F.rpad(F.regexp_extract(s, r"\.([0-9]*)\z", 1), decimals, "0")
+    digits = F.concat(F.substring_index(s, ".", 1), fraction)
     before, last = F.regexp_extract(digits, r"^(.*?)[0-8]?9*\z", 1), F.regexp_extract(digits, r"([0-8]?)9*\z", 1)
     nines = F.length(digits) - F.length(before) - F.length(last)
     plus_one = F.concat(before, (F.coalesce(last.try_cast("int"), F.lit(0)) + 1).cast("string"), F.repeat(F.lit("0"), nines))
-    rounded = F.regexp_replace(F.when(F.right(fraction, F.lit(1)) >= "5", plus_one).otherwise(digits), "^0+", "")
-    padded = F.lpad(rounded, F.greatest(F.lit(min_digits + decimals), F.length(rounded)), "0")
-    group_pattern = "".join(f"([0-9]{{{g}}})" for g in groups)
-    pattern = rf"^([0-9]*){group_pattern}([0-9]{{{decimals}}})$"
-    n = len(groups)
-    replacement = "$1-" + "-".join(f"${i + 2}" for i in range(n)) + f".${n + 2}"
-    formatted = F.regexp_replace(padded, pattern, replacement)
-    return F.when(s.rlike(_PLAIN_DECIMAL), formatted).otherwise(original)
+
+    # One pattern drops leading zeros, pads and cuts.  Spark works out an expression
+    # again wherever a branch repeats it, so each digit text is named once here.
+    cuts = "".join(f"([0-9]{{{g}}})" for g in (*groups, decimals))
+    pattern = rf"^0*([0-9]{{{max(0, min_digits - sum(groups))},}}){cuts}$"
+    replacement = "$1-" + "-".join(f"${i + 2}" for i in range(len(groups))) + f".${len(groups) + 2}"
+
+    def masked(number: Column) -> Column:
+        return F.regexp_replace(F.concat(F.lit("0" * (min_digits + decimals)), number), pattern, replacement)
+
+    plain, up = s.rlike(_PLAIN_DECIMAL), s.rlike(rf"\.[0-9]{{{decimals}}}[5-9]")
+    return F.when(plain & up, masked(plus_one)).when(plain, masked(digits)).otherwise(original)

@@ -2,7 +2,9 @@
 an unpartitioned window over a table, and push price fences into the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from civicframe.operators.cleaning import format_identifier
 from civicframe.plans import panel_outputs, panels, sales
 from tests.conftest import data_dir
 
@@ -53,3 +55,9 @@ def test_the_view_joins_the_panels_once(spark):
 def test_listing_duplicates_needs_no_join_by_record_number(spark):
     text = plan_text(sales.find_duplicate_sales(spark, D))
     assert not any("Join" in line and "UniqueID" in line for line in text.splitlines())
+
+
+def test_parcel_ids_are_rewritten_with_few_patterns(spark):
+    ids = spark.range(1).select(F.col("id").cast("string").alias("ParcelID"))
+    text = format_identifier(ids, "ParcelID")._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("regexp_") <= 16
