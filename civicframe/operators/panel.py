@@ -12,6 +12,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicframe.functions.numbers import parse_integer_text, percent, ratio
+from civicframe.operators.ranking import UNKNOWN_BYTES, estimated_bytes, range_partitions
+
+#: Stored bytes of a panel that one task sorts.  Panels repeat themselves, so their
+#: rows take ten times that in memory, or more.
+SORTED_BYTES = 8 << 20
+
+
+def sorting_tasks(*tables: DataFrame) -> int | None:
+    """Tasks to deal ``tables`` over before they are sorted together; None where one
+    is enough, or the size is unknown.
+
+    Left alone, Spark merges shuffled partitions by their compressed bytes, and a
+    few tasks would hold a whole panel."""
+    size = sum(estimated_bytes(t) for t in tables)
+    if not SORTED_BYTES < size < UNKNOWN_BYTES:
+        return None
+    return max(-(-size // SORTED_BYTES), *[range_partitions(t, SORTED_BYTES) for t in tables])
+
+
+def join_days(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of two panels on ``keys``, each task with a bounded share."""
+    tasks = sorting_tasks(left, right)
+    if tasks:
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, keys)
 
 
 def detail_rows(df: DataFrame, parent: str = "continent") -> DataFrame:
@@ -26,7 +51,8 @@ def region_rows(df: DataFrame, parent: str = "continent") -> DataFrame:
 
 def in_order(df: DataFrame, *cols: str) -> DataFrame:
     """Ascending order on ``cols`` (NULLs first), range-partitioned by Spark."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    order, tasks = [F.col(c).asc_nulls_first() for c in cols], sorting_tasks(df)
+    return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else df.orderBy(*order)
 
 
 def name_contains(df: DataFrame, column: str, needle: str) -> DataFrame:
@@ -104,7 +130,7 @@ def align(
     once; right-hand columns whose names clash get ``right_prefix``."""
     clash = [c for c in right.columns if c in left.columns and c not in keys]
     r = right.select(*keys, *[F.col(c).alias(right_prefix + c) if c in clash else F.col(c) for c in right.columns if c not in keys])
-    return left.join(r, keys, "inner")
+    return join_days(left, r, keys)
 
 
 def running_total_of_pairs(
@@ -125,7 +151,9 @@ def running_total_of_pairs(
     The panels are joined once; the sum then runs over the pairs of an entity,
     which its days bound (the default frame takes in all pairs of the same
     time)."""
-    joined = left.join(right, [entity, time])
+    joined = join_days(left, right, [entity, time])
+    tasks = sorting_tasks(left, right)
+    joined = joined.repartition(tasks, entity) if tasks else joined
     return joined.withColumn(out, F.sum(value).over(Window.partitionBy(entity).orderBy(time)).cast("bigint"))
 
 
