@@ -87,16 +87,23 @@ def vaccination_coverage_snapshot(spark: SparkSession, data_dir: str, home: str
     return build_coverage_snapshot(panels.vaccination_coverage(spark, data_dir), f"{home}/table")
 
 
-def running_vaccinations_sql(deaths: str, vaccinations: str) -> str:
+def running_vaccinations_sql(deaths: str, vaccinations: str, tasks: int | None = None) -> str:
     """Spark SQL text of the running vaccinations over two relations: the panels
-    are joined once, and a window sums over the days of each location."""
-    stripped = "trim(v.new_vaccinations)"
+    are joined once, and a window sums over the days of each location.  Large panels
+    are dealt over ``tasks`` for both."""
+
+    def dealt(*keys: str) -> str:
+        return f"/*+ REPARTITION({', '.join([str(tasks), *keys])}) */ " if tasks else ""
+
+    stripped = "trim(new_vaccinations)"
     parsed = f"CASE WHEN {stripped} RLIKE '{_sql_escape(INTEGER_TEXT_PATTERN)}' THEN try_cast({stripped} AS BIGINT) END"
     return f"""
-SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
-  CAST(sum({parsed}) OVER (PARTITION BY d.location ORDER BY d.date) AS BIGINT) AS rolling_sum_new_vac
-FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
-WHERE d.continent IS NOT NULL
+WITH d AS (SELECT {dealt("location", "date")}continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL),
+v AS (SELECT {dealt("location", "date")}location, date, new_vaccinations FROM {vaccinations}),
+pairs AS (SELECT {dealt("location")}* FROM d JOIN v USING (location, date))
+SELECT continent, location, date, population, new_vaccinations,
+  CAST(sum({parsed}) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS rolling_sum_new_vac
+FROM pairs
 """
 
 
@@ -108,11 +115,11 @@ VIEW_NAME = "running_vaccinations"
 
 
 def publish_vaccination_view(spark: SparkSession, data_dir: str, name: str = VIEW_NAME) -> DataFrame:
-    """Publish the running vaccinations as view ``name`` over the panel files."""
-    sql = running_vaccinations_sql(
-        parquet_relation(table_path(data_dir, "covid_deaths")),
-        parquet_relation(table_path(data_dir, "covid_vaccinations")),
-    )
+    """Publish the running vaccinations as view ``name`` over the panel files.  Its
+    number of tasks follows their size now; publish again once they have grown much."""
+    paths = [table_path(data_dir, t) for t in ("covid_deaths", "covid_vaccinations")]
+    tasks = panels.panel.sorting_tasks(*[spark.read.parquet(p) for p in paths])
+    sql = running_vaccinations_sql(*[parquet_relation(p) for p in paths], tasks)
     return publish_view(spark, name, sql)
 
 

@@ -81,7 +81,7 @@ def small_panels(spark, scratch):
     return scratch
 
 
-LARGE_PANEL_JOBS = [panels.running_vaccinations, panels.align_panels]
+LARGE_PANEL_JOBS = [panels.running_vaccinations, panel_outputs.vaccination_view, panels.align_panels]
 
 
 @pytest.mark.parametrize("job", LARGE_PANEL_JOBS, ids=lambda f: f.__name__)
