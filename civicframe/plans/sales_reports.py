@@ -10,7 +10,7 @@ from civicframe.operators.components import connected_components
 from civicframe.operators.history import merge_versions, validity
 from civicframe.operators.merge import as_state
 from civicframe.operators.ranking import POSITION, exact_group_median, with_positions
-from civicframe.operators.skew import ROWS_COLUMN, attach_by_key
+from civicframe.operators.skew import ROWS_COLUMN, attach_by_key, join_groups
 from civicframe.plans.cleaning import clean_sales
 from civicframe.plans.sales_sql import CLEAN_PROPERTY_SALES_SQL
 from civicframe.plans.upgrade import NOMINAL_PRICE
@@ -176,17 +176,21 @@ def owner_groups(sales: DataFrame, ws: Workspace) -> DataFrame:
     ``group_parcels``.  Case and extra spaces don't matter; an address without a
     street (fewer than two commas) connects nobody."""
     rows = sales.select(_plain("OwnerName").alias("owner"), _plain("OwnerAddress").alias("address"), "ParcelID").where("owner <> ''")
-    rows = ws.materialize(rows.distinct(), "owners")
-    held = rows.where(F.size(F.split("address", ",")) > 2).select("owner", "address").distinct()
-    # each address ties its owners to the smallest of them: no pairs are listed
-    first = held.groupBy("address").agg(F.min("owner").alias("root"))
-    groups = connected_components(held.join(first, "address").select(F.col("owner").alias("node"), "root"), ws)
-    named = rows.join(groups.withColumnRenamed("node", "owner"), "owner", "left")
-    named = named.select("owner", F.coalesce("component", "owner").alias("group_name"), "ParcelID")
-    owners = named.select("owner", "group_name").distinct()
-    sizes = owners.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_owners"))
-    parcels = named.select("group_name", "ParcelID").distinct().groupBy("group_name").agg(F.count("ParcelID").alias("group_parcels"))
-    return owners.join(sizes.join(parcels, "group_name"), "group_name").select("owner", "group_name", "group_owners", "group_parcels")
+    # numbers stand for the names, so that the passes over the links move no text
+    owners = ws.materialize(rows.select("owner").distinct().withColumn("node", F.monotonically_increasing_id()), "owners")
+    rows = ws.materialize(rows.join(owners, "owner").select("node", "address", "ParcelID"), "holdings")
+    held = rows.where(F.size(F.split("address", ",")) > 2).select("node", "address")
+    # each address ties its owners to one of them: no pairs are listed
+    first = held.groupBy("address").agg(F.min("node").alias("root"))
+    groups = connected_components(join_groups(held, first, "address").select("node", "root"), ws)
+
+    def grouped(table: DataFrame, column: str) -> DataFrame:
+        return table.join(groups, "node", "left").select(F.coalesce("component", "node").alias("group"), column)
+
+    members = grouped(owners, "owner")
+    sizes = members.groupBy("group").agg(F.min("owner").alias("group_name"), F.count(F.lit(1)).alias("group_owners"))
+    parcels = grouped(rows, "ParcelID").distinct().groupBy("group").agg(F.count("ParcelID").alias("group_parcels"))
+    return join_groups(members, sizes.join(parcels, "group"), "group").select("owner", "group_name", "group_owners", "group_parcels")
 
 
 def linked_owners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,15 @@ def test_owners_are_linked_by_chains(spark):
     assert got == [("A", "A", 3, 3), ("B", "A", 3, 3), ("C", "A", 3, 3), ("D", "D", 1, 1), ("E", "E", 1, 1), ("F", "F", 1, 1)]
 
 
+def test_passes_over_linked_owners_move_no_text(spark, monkeypatch):
+    links, find = [], sales_reports.connected_components
+    monkeypatch.setattr(sales_reports, "connected_components", lambda table, ws: links.append(table) or find(table, ws))
+    # names and addresses made up for the test
+    sales = spark.createDataFrame([("A", "1 Elm, Kes, KV", "p1"), ("B", "1 Elm, Kes, KV", None)], "OwnerName string, OwnerAddress string, ParcelID string")
+    assert sorted(map(tuple, sales_reports.owner_groups(sales, Workspace(spark)).collect())) == [("A", "A", 2, 1), ("B", "A", 2, 1)]
+    assert {kind for table in links for _, kind in table.dtypes} == {"bigint"}
+
+
 def test_history_in_several_runs_equals_one(spark, scratch):
     sales, feed = (read_table(spark, data_dir("odd"), t) for t in ("property_sales", "sale_updates"))
     once = sales_reports.update_sale_history(sales, feed, f"{scratch}/once")
