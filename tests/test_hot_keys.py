@@ -45,7 +45,7 @@ def test_every_hot_key_is_found(spark):
 @pytest.fixture()
 def shuffled_joins(spark):
     """Joins of small test tables as a cluster plans those of large ones."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "10000"}  # long paths shown whole
     before = {k: spark.conf.get(k) for k in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
