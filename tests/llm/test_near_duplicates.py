@@ -34,6 +34,20 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "node long, root long"), Workspace(spark)).count() == 0
 
 
+def test_links_to_the_smallest_node_need_no_pass(spark, monkeypatch):
+    stored, store = [], Workspace.materialize
+    monkeypatch.setattr(Workspace, "materialize", lambda self, table, name: stored.append(name) or store(self, table, name))
+    edges = [(i, i % 7) for i in range(7, 70)]
+    out = connected_components(spark.createDataFrame(edges, "node long, root long"), Workspace(spark)).collect()
+    assert {tuple(r) for r in out} == {*edges, *((i, i) for i in range(7))} and len(out) == 70
+    assert stored == ["links"]
+
+
+def test_alike_nodes_link_to_the_smallest():
+    node, label = np.array([9, 4, 7, 2, 8]), np.array([0, 0, 2, 2, 4])
+    assert graph.smallest(node, label).tolist() == [4, 4, 2, 2, 8]
+
+
 @pytest.mark.parametrize("block_rows", [4, 1500])
 def test_near_duplicates_against_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(graph, "BLOCK_ROWS", block_rows)

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -60,3 +61,20 @@ def test_every_passage_of_a_long_document_is_learned_from(spark, monkeypatch):
     quality.train(docs, labels, sample_passages=5)
     assert seen[0] == [(1, 0.0), (4, 0.0), (157, 1.0)]
     assert seen[1] == [(1, 0.0), (4, 0.0)]  # the long one is left out whole
+
+
+def test_the_sample_stays_out_of_memory(spark, monkeypatch):
+    texts = [(i, " ".join(f"w{i}x{j}" for j in range(64 * 40)), i % 2) for i in range(400)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int").repartition(40)
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: seen.append((tracemalloc.get_traced_memory()[0], sum(b.nbytes for b in bags), float(labels.sum()), np.concatenate(bags[:3]))))
+    del texts
+    tracemalloc.start()
+    try:
+        quality.train(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    finally:
+        tracemalloc.stop()
+    (held, sample, good, first), = seen
+    assert sample == 400 * 40 * quality.FEATURES * 4 and good == 200
+    assert held < sample / 4
+    assert np.allclose((first[:, :256] ** 2).sum(axis=1), 1, atol=1e-3)
